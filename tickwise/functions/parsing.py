@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, not $: in Java regular expressions $ also matches before
+# a final line terminator, which would let "12\n" pass as a number.
+
 # Characters a decimal field may carry around its number: everything up to and
 # including U+0020, the set Java's number parser trims.
 _PAD = r"[\x00-\x20]"
@@ -20,11 +23,11 @@ _PAD = r"[\x00-\x20]"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; NaN and Infinity are spelt out.
 DECIMAL_PATTERN = (
-    rf"^{_PAD}*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_PAD}*$"
+    rf"^{_PAD}*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_PAD}*\z"
 )
 
 # An integer: optional sign followed by ASCII digits only, nothing around it.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Largest magnitude of epoch milliseconds that fits a Spark timestamp
 # (microseconds in a signed 64-bit long).
@@ -42,7 +45,7 @@ def split_fields_dropping_trailing_empty(text: Column) -> Column:
     This is the field rule of the wire format: ``"a,,b,,"`` gives
     ``["a", "", "b"]``. An empty string gives one empty field.
     """
-    return F.split(F.regexp_replace(text, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(text, r",+\z", ""), ",", -1)
 
 
 def is_decimal(text: Column) -> Column:
@@ -52,7 +55,7 @@ def is_decimal(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """The double value of a field, or null when it is not a valid decimal."""
-    stripped = F.regexp_replace(text, rf"^{_PAD}+|{_PAD}+$", "")
+    stripped = F.regexp_replace(text, rf"^{_PAD}+|{_PAD}+\z", "")
     return F.when(is_decimal(text), stripped.try_cast("double"))
 
 
@@ -80,7 +83,7 @@ def nonempty(text: Column) -> Column:
 
 # Splits a CSV line at commas that are outside double quotes: a comma counts
 # when an even number of quote characters follows it.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def split_csv_fields(line: Column) -> Column:
@@ -93,7 +96,7 @@ def split_csv_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^".*"$') & (F.length(f) >= 2),
+            f.rlike(r'(?s)^".*"\z') & (F.length(f) >= 2),
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )

@@ -26,7 +26,7 @@ CSV_REJECT_REASONS = ["field_count", "bad_price", "bad_quantity", "bad_timestamp
 
 def _line_body(line: Column) -> Column:
     """The line without its line end: one trailing carriage return belongs to the end."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _split(lines: DataFrame) -> DataFrame:
