@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import csv_trades, messages, summary, text, windows
+from tickwise.operators import csv_trades, messages, replay, summary, text, timeseries, windows
 from tickwise.session import ensure_utc
 from tickwise.sources import tables
 
@@ -163,3 +163,38 @@ def term_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_all_terms(spark: SparkSession, folder: str) -> DataFrame:
     return text.query_all_terms(tables.text_lines(spark, folder), tables.search_queries(spark, folder))
+
+
+def _main_topic(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC) -> DataFrame:
+    return _envelopes(spark, folder).where(F.col("topic") == topic)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Main-topic trades the 3 s/1 s stream (5 s watermark, hourly arrival batches) left out of some windows."""
+    return replay.late_arrivals(_main_topic(spark, folder), "3 seconds", "1 second", "5 seconds")
+
+
+def stream_batch_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-hour progress of the main moving-statistics stream, replayed from the table."""
+    return replay.batch_progress(_main_topic(spark, folder), "3 seconds", "1 second", "5 seconds")
+
+
+def replayed_moving_stats(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC) -> DataFrame:
+    """What the 3 s/1 s append-mode stream emits over hourly arrival batches, as a batch job."""
+    return replay.replay_window_stats(_main_topic(spark, folder, topic), "3 seconds", "1 second", "5 seconds")
+
+
+def ks_stationarity(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.ks_stationarity(trades(spark, folder))
+
+
+def adf_stationarity(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.adf_stationarity(trades(spark, folder))
+
+
+def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.seasonal_decomposition(trades(spark, folder))
+
+
+def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.arima_forecast(trades(spark, folder))
