@@ -57,3 +57,19 @@ def test_job_matches_sql(spark, data_dir, name, job, statement, key):
         actual = job(spark, folder).toPandas()
         expected = duckdb_frame(statement, folder)
         assert_same_rows(actual, expected, key)
+
+
+REPLAY_CASES = [
+    ("late_arrivals", batch.late_arrivals, sql.LATE_ARRIVALS_SQL, ["topic", "partition", "offset"]),
+    ("stream_batch_progress", batch.stream_batch_progress, sql.STREAM_BATCH_PROGRESS_SQL, ["batch_start"]),
+    ("replayed_moving_stats", batch.replayed_moving_stats, sql.MOVING_STATS_STREAM_SQL, ["start", "stockName"]),
+    ("ks_stationarity", batch.ks_stationarity, sql.KS_STATIONARITY_SQL, ["stockName"]),
+]
+
+
+@pytest.mark.parametrize("name,job,statement,key", REPLAY_CASES, ids=[c[0] for c in REPLAY_CASES])
+def test_replay_and_ks_match_sql(spark, data_dir, name, job, statement, key):
+    for folder in _folders(data_dir):
+        actual = job(spark, folder).toPandas()
+        expected = duckdb_frame(statement, folder)
+        assert_same_rows(actual, expected, key)

@@ -251,3 +251,117 @@ need AS (SELECT query_id, count(*) AS n FROM qw GROUP BY query_id)
 SELECT qw.query_id, f.line_id
 FROM qw JOIN firsts f ON f.token = qw.word JOIN need USING (query_id)
 GROUP BY qw.query_id, f.line_id, need.n HAVING count(*) = need.n"""
+
+
+def _replay_ctes(topic_filter: str, size_us: int, slide_us: int, delay_us: int) -> str:
+    """Arrival batches by broker hour, per-batch watermarks and counted trade-window pairs."""
+    k = size_us // slide_us
+    return f"""
+msgs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value,
+         date_trunc('hour', "timestamp") AS batch_start
+  FROM trade_messages WHERE {topic_filter}
+),
+per_msg AS (
+  SELECT m.batch_start, p.*
+  FROM msgs m JOIN parsed p USING (topic, "partition", "offset")
+),
+batches AS (
+  SELECT batch_start, count(*) AS messages,
+         count(*) FILTER (WHERE reason IS NULL) AS accepted,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         max(epoch_us("timestamp")) FILTER (WHERE reason IS NULL) AS max_us
+  FROM per_msg GROUP BY batch_start
+),
+marks AS (
+  SELECT batch_start, messages, accepted, rejected,
+         max(max_us) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - {delay_us} AS wm_us
+  FROM batches
+),
+marks2 AS (
+  SELECT *, lag(wm_us) OVER (ORDER BY batch_start) AS wm_before_us,
+         last(wm_us) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final_us
+  FROM marks
+),
+ttrades AS (
+  SELECT t.*, m.wm_before_us, m.final_us, m.batch_start
+  FROM per_msg t JOIN marks2 m USING (batch_start) WHERE t.reason IS NULL
+),
+pairs AS (
+  SELECT topic, "partition", "offset", batch_start, stockName, price, wm_before_us, final_us,
+         (epoch_us("timestamp") - (((epoch_us("timestamp") % {slide_us}) + {slide_us}) % {slide_us})) - i * {slide_us} AS s
+  FROM ttrades, range({k}) r(i)
+),
+counted AS (
+  SELECT * FROM pairs WHERE wm_before_us IS NULL OR s + {size_us} > wm_before_us
+),
+emitted_windows AS (
+  SELECT s, stockName, avg(price) AS mean, min(price) AS minPrice, max(price) AS maxPrice,
+         count(price) AS "count", max(final_us) AS final_us
+  FROM counted GROUP BY s, stockName HAVING s + {size_us} <= max(final_us)
+)"""
+
+
+
+def _replay_stats(topic_filter: str, size_us: int, slide_us: int, mean: str) -> str:
+    return f"""WITH {PARSED_MESSAGES_CTE}, {_replay_ctes(topic_filter, size_us, slide_us, 5_000_000)}
+SELECT make_timestamp(s) AS "start", make_timestamp(s + {size_us}) AS "end", stockName,
+       mean AS {mean}, minPrice, maxPrice, "count"
+FROM emitted_windows"""
+
+
+MOVING_STATS_STREAM_SQL = _replay_stats("topic = 'md.trades'", 3_000_000, 1_000_000, "price")
+LATE_TOPIC_STREAM_SQL = _replay_stats("topic = 'md.trades.late'", 3_000_000, 1_000_000, "price")
+SLIDING_APPEND_STREAM_SQL = _replay_stats("true", 10_000_000, 5_000_000, "avgPrice")
+
+LATE_ARRIVALS_SQL = f"""WITH {PARSED_MESSAGES_CTE}, {_replay_ctes("topic = 'md.trades'", 3_000_000, 1_000_000, 5_000_000)},
+lost AS (
+  SELECT topic, "partition", "offset", count(*) FILTER (WHERE wm_before_us IS NOT NULL AND s + 3000000 <= wm_before_us) AS n
+  FROM pairs GROUP BY topic, "partition", "offset"
+)
+SELECT t.topic, t."partition", t."offset", t.stockName, t."timestamp",
+       make_timestamp(t.wm_before_us) AS watermark_before, l.n::INTEGER AS lost_windows
+FROM ttrades t JOIN lost l USING (topic, "partition", "offset") WHERE l.n >= 1"""
+
+STREAM_BATCH_PROGRESS_SQL = f"""WITH {PARSED_MESSAGES_CTE}, {_replay_ctes("topic = 'md.trades'", 3_000_000, 1_000_000, 5_000_000)},
+dropped AS (
+  SELECT batch_start, count(*) AS n FROM pairs
+  WHERE wm_before_us IS NOT NULL AND s + 3000000 <= wm_before_us GROUP BY batch_start
+),
+emits AS (
+  SELECT m.batch_start, count(*) AS n
+  FROM emitted_windows w JOIN marks2 m
+    ON w.s + 3000000 <= m.wm_us AND (m.wm_before_us IS NULL OR w.s + 3000000 > m.wm_before_us)
+  GROUP BY m.batch_start
+)
+SELECT m.batch_start, m.messages::BIGINT AS messages, m.accepted::BIGINT AS accepted,
+       m.rejected::BIGINT AS rejected, coalesce(d.n, 0)::BIGINT AS dropped,
+       make_timestamp(m.wm_us) AS watermark, coalesce(e.n, 0)::BIGINT AS emitted
+FROM marks2 m LEFT JOIN dropped d USING (batch_start) LEFT JOIN emits e USING (batch_start)"""
+
+KS_STATIONARITY_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+ranked AS (
+  SELECT stockName, price,
+         row_number() OVER (PARTITION BY stockName ORDER BY "timestamp", topic, "partition", "offset") AS r,
+         count(*) OVER (PARTITION BY stockName) AS n
+  FROM trades WHERE NOT isnan(price)
+),
+per_price AS (
+  SELECT stockName, price, any_value(n) AS n,
+         count(*) FILTER (WHERE r <= n // 2) AS c1, count(*) FILTER (WHERE r > n // 2) AS c2
+  FROM ranked WHERE n >= 2 GROUP BY stockName, price
+),
+cdf AS (
+  SELECT stockName, n,
+         abs(sum(c1) OVER w / (n // 2) - sum(c2) OVER w / (n - n // 2)) AS gap
+  FROM per_price WINDOW w AS (PARTITION BY stockName ORDER BY price ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT stockName, any_value(n)::BIGINT AS n, max(gap) AS ks_d FROM cdf GROUP BY stockName"""
+
+FILE_WORD_COUNT_SQL = WORD_COUNT_SQL.replace("FROM text_lines)", "FROM text_lines WHERE source = 'file')", 1)
+SOCKET_WORD_COUNT_SQL = WORD_COUNT_SQL.replace("FROM text_lines)", "FROM text_lines WHERE source = 'socket')", 1)
+
+# Trades read back from a folder laid out by symbol: an empty symbol comes back null.
+ARCHIVED_TRADES_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT topic, "partition", "offset", nullif(stockName, '') AS stockName, tradeType, price, quantity,
+       "timestamp", eventTimeReadable FROM trades"""

@@ -90,8 +90,9 @@ def envelope_file_stream(
     """Stream envelope records landed as Parquet files in a folder.
 
     This replays a recorded topic dump through the same jobs as a live topic.
+    Files may sit in nested subfolders; folder names are not read as columns.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -101,10 +102,11 @@ def csv_trade_stream(spark: SparkSession, folder: str, mode: str = "PERMISSIVE")
     """Pick up new headerless CSV trade files under the declared schema.
 
     Fields that do not fit their type become null in the default permissive
-    mode; the line is kept.
+    mode; the line is kept. Files may sit in nested (e.g. dated) subfolders.
     """
     return (
         spark.readStream.schema(CSV_TRADE_SCHEMA)
+        .option("recursiveFileLookup", "true")
         .option("header", "false")
         .option("mode", mode)
         .csv(folder)
@@ -112,8 +114,13 @@ def csv_trade_stream(spark: SparkSession, folder: str, mode: str = "PERMISSIVE")
 
 
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream new text files of a folder, one row per line in a ``value`` column."""
-    return spark.readStream.text(folder)
+    """Stream new text files of a folder (nested subfolders included), one row per line.
+
+    Lines end at ``\n`` only, so a carriage return stays part of the line.
+    """
+    return (
+        spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    )
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
