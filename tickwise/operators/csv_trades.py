@@ -31,11 +31,14 @@ def _line_body(line: Column) -> Column:
 
 def _split(lines: DataFrame) -> DataFrame:
     body = _line_body(F.col("line"))
-    return (
-        lines.select("file_path", "line_no", body.alias("body"))
-        .where(F.trim(F.col("body")) != "")
-        .select("file_path", "line_no", "body", split_csv_fields(F.col("body")).alias("f"))
-    )
+    # A one-row generator holds the split fields, so filters on them are not
+    # pushed below it and inlined (which would split the line again per field).
+    return lines.select(
+        F.inline(F.array(F.struct(
+            F.col("file_path"), F.col("line_no"), body.alias("body"),
+            split_csv_fields(body).alias("f"),
+        )))
+    ).where(F.trim(F.col("body")) != "")
 
 
 def read_csv_trades(lines: DataFrame) -> DataFrame:

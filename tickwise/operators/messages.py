@@ -7,9 +7,8 @@ parse together with the first reason, and counts each message identity
 ``(topic, partition, offset)`` once, because a topic dump may hold the same
 stretch of messages twice.
 
-Parsing is one projection of built-in expressions; the only shuffle is the
-deduplication by identity, and it runs after the projection and the accept
-filter so it moves the narrow typed columns a job actually uses.
+Parsing is a few projections of built-in expressions; the only shuffle is the
+deduplication by identity, a hash aggregate over the raw envelope columns.
 """
 
 from __future__ import annotations
@@ -51,40 +50,62 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def distinct_messages(envelopes: DataFrame) -> DataFrame:
+    """One row per message identity, keeping the columns the parser reads.
+
+    Rows sharing an identity are copies of one message, identical in every
+    column, so a hash-aggregated ``distinct`` over identity, payload and broker
+    time keeps exactly one of them. It moves the raw payload through a single
+    shuffle and stays on the fast hash path (a ``first()`` per column would
+    force a sort-based aggregate).
+    """
+    return envelopes.select(*IDENTITY, "timestamp", "value").distinct()
+
+
 def parse_messages(envelopes: DataFrame) -> DataFrame:
     """Every envelope with its decoded payload, typed fields and first reject reason.
 
     ``reason`` is null for a message that parses. No rows are removed and no
-    identity is deduplicated here; :func:`accepted_trades` and
-    :func:`rejected_messages` do that.
+    identity is deduplicated here. The payload is decoded and split once; the
+    typed fields and the verdict are computed from that array.
     """
     payload = utf8_text(F.col("value"))
-    fields = split_fields_dropping_trailing_empty(payload)
-    price_text, qty_text, ts_text = _field(fields, 2), _field(fields, 3), _field(fields, 4)
-    price = to_double(price_text)
-    quantity = to_int(qty_text)
-    millis = to_long(ts_text)
-    ts = millis_to_timestamp(millis)
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.size(fields) < 6, F.lit("too_few_fields"))
-        .when(~is_decimal(price_text), F.lit("bad_price"))
-        .when(quantity.isNull(), F.lit("bad_quantity"))
+    # The decode and split sit in a one-row generator: a filter on the parsed
+    # fields cannot be pushed below it and inlined, which would repeat the
+    # split once per field it checks.
+    decoded = envelopes.select(
+        F.inline(F.array(F.struct(
+            *[F.col(c) for c in IDENTITY],
+            F.col("timestamp").alias("arrival_time"),
+            F.col("value").isNull().alias("_null"),
+            payload.alias("payload"),
+            split_fields_dropping_trailing_empty(payload).alias("_f"),
+        )))
+    )
+    f = F.col("_f")
+    typed = decoded.select(
+        *IDENTITY, "arrival_time", "_null", "payload",
+        F.size(f).alias("_n"),
+        _field(f, 0).alias("stockName"),
+        _field(f, 1).alias("tradeType"),
+        is_decimal(_field(f, 2)).alias("_price_ok"),
+        to_double(_field(f, 2)).alias("price"),
+        to_int(_field(f, 3)).alias("quantity"),
         # A time that fits 64 bits but no timestamp (beyond year 294,000) is
-        # rejected too, as it cannot be placed in any window.
-        .when(ts.isNull(), F.lit("bad_timestamp"))
+        # left null and rejected, as it cannot be placed in any window.
+        millis_to_timestamp(to_long(_field(f, 4))).alias("timestamp"),
+        _field(f, 5).alias("eventTimeReadable"),
+    )
+    reason = (
+        F.when(F.col("_null"), F.lit("null_value"))
+        .when(F.col("_n") < 6, F.lit("too_few_fields"))
+        .when(~F.col("_price_ok"), F.lit("bad_price"))
+        .when(F.col("quantity").isNull(), F.lit("bad_quantity"))
+        .when(F.col("timestamp").isNull(), F.lit("bad_timestamp"))
     )
-    return envelopes.select(
-        *IDENTITY,
-        F.col("timestamp").alias("arrival_time"),
-        payload.alias("payload"),
-        _field(fields, 0).alias("stockName"),
-        _field(fields, 1).alias("tradeType"),
-        price.alias("price"),
-        quantity.alias("quantity"),
-        ts.alias("timestamp"),
-        _field(fields, 5).alias("eventTimeReadable"),
-        reason.alias("reason"),
+    return typed.select(
+        *IDENTITY, "arrival_time", "payload", "stockName", "tradeType", "price", "quantity",
+        "timestamp", "eventTimeReadable", reason.alias("reason"),
     )
 
 
@@ -95,18 +116,18 @@ def accepted_trades(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
     ``dedup=False`` the caller guarantees each identity arrives once (a live
     topic read does).
     """
-    trades = parse_messages(envelopes).where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
-    return trades.dropDuplicates(IDENTITY) if dedup else trades
+    source = distinct_messages(envelopes) if dedup else envelopes
+    return parse_messages(source).where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
 
 
 def rejected_messages(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
     """The quarantine: each message identity that does not parse, with its first reason."""
-    rejects = (
-        parse_messages(envelopes)
+    source = distinct_messages(envelopes) if dedup else envelopes
+    return (
+        parse_messages(source)
         .where(F.col("reason").isNotNull())
         .select(*IDENTITY, "payload", "reason")
     )
-    return rejects.dropDuplicates(IDENTITY) if dedup else rejects
 
 
 def reject_counts(envelopes: DataFrame) -> DataFrame:
@@ -124,7 +145,7 @@ def strict_trades(envelopes: DataFrame) -> DataFrame:
     The check is a filter over every message, so column pruning cannot drop
     it; the error names the message identity and its payload.
     """
-    checked = parse_messages(envelopes).where(
+    checked = parse_messages(distinct_messages(envelopes)).where(
         F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
             F.raise_error(
                 F.concat(
@@ -142,7 +163,7 @@ def strict_trades(envelopes: DataFrame) -> DataFrame:
             ).cast("boolean")
         )
     )
-    return checked.select(*TRADE_COLUMNS).dropDuplicates(IDENTITY)
+    return checked.select(*TRADE_COLUMNS)
 
 
 def feeds(envelopes: DataFrame, topics: Iterable[str]) -> DataFrame:

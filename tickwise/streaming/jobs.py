@@ -52,7 +52,7 @@ def ingest_batch(trades_root: str, rejects_root: str):
     """The ``foreachBatch`` body of the ingest stage."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = messages.parse_messages(batch).dropDuplicates(messages.IDENTITY).persist()
+        parsed = messages.parse_messages(messages.distinct_messages(batch)).persist()
         try:
             accepted = parsed.where(F.col("reason").isNull()).select(*messages.TRADE_COLUMNS)
             rejected = parsed.where(F.col("reason").isNotNull()).select(
