@@ -357,3 +357,15 @@ def test_decomposition_recovers_a_pure_season():
     trend, seasonal, resid = timeseries.decompose(x, 4, "additive")
     assert all(abs(seasonal[i] - season[i % 4]) < 1e-9 for i in range(40))
     assert all(abs(r) < 1e-9 for r in resid if not math.isnan(r))
+
+
+def test_conform_binds_to_the_declared_record(spark):
+    from tickwise.operators.schema import conform
+    from tickwise.sources.streams import CSV_TRADE_SCHEMA
+
+    df = spark.createDataFrame([(1, "A", "BUY ", 2.5, 3, 4, "x")],
+                               "extra int, stockName string, tradeType string, price double, quantity int, timestamp bigint, eventTimeReadable string")
+    out = conform(df, CSV_TRADE_SCHEMA)
+    assert out.schema == CSV_TRADE_SCHEMA
+    with pytest.raises(ValueError):
+        conform(df.drop("price"), CSV_TRADE_SCHEMA)

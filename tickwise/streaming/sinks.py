@@ -43,13 +43,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_batch_once(
-    df: DataFrame, root: str, batch_id: int, partition_by: Iterable[str] = (), fmt: str = "parquet"
+    df: DataFrame, root: str, batch_id: int, partition_by: Iterable[str] = (), fmt: str = "parquet",
+    partitions: int | None = None,
 ) -> bool:
     """Write one micro-batch under ``root/batch_id=N`` unless it is already there.
 
-    Returns False when the batch had been published before (a replay).
+    ``partitions`` spreads (or gathers) the batch over that many files with a
+    round-robin shuffle first; off by default. Returns False when the batch
+    had been published before (a replay).
     """
     spark = df.sparkSession
+    if partitions:
+        df = df.repartition(partitions)
     target = f"{root}/batch_id={batch_id}"
     if path_exists(spark, target):
         return False
@@ -63,10 +68,10 @@ def write_batch_once(
     return True
 
 
-def file_sink(root: str, partition_by: Iterable[str] = ()) -> Sink:
+def file_sink(root: str, partition_by: Iterable[str] = (), partitions: int | None = None) -> Sink:
     """Publish each micro-batch once as Parquet under ``root``."""
     cols = tuple(partition_by)
-    return lambda df, batch_id: write_batch_once(df, root, batch_id, cols) and None
+    return lambda df, batch_id: write_batch_once(df, root, batch_id, cols, partitions=partitions) and None
 
 
 def console_sink(rows: int = 20, truncate: bool = False) -> Sink:
