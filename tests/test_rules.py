@@ -369,3 +369,11 @@ def test_conform_binds_to_the_declared_record(spark):
     assert out.schema == CSV_TRADE_SCHEMA
     with pytest.raises(ValueError):
         conform(df.drop("price"), CSV_TRADE_SCHEMA)
+
+
+def test_identity_first_dedup_matches_plain_distinct(spark):
+    payloads = ["A,BUY ,1.00,1,1700000000000,x", "bad", "B,SELL,2.00,2,1700000001000,y"]
+    env = envelopes(spark, payloads).unionByName(envelopes(spark, payloads[:2]))
+    forced = messages.distinct_messages(env, small_input_bytes=0)
+    assert sorted(tuple(r) for r in forced.collect()) == sorted(
+        tuple(r) for r in env.select("topic", "partition", "offset", "timestamp", "value").distinct().collect())

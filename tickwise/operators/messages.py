@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.plans.joins import estimated_bytes
 from tickwise.functions.parsing import (
     is_decimal,
     millis_to_timestamp,
@@ -51,7 +52,9 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def distinct_messages(envelopes: DataFrame, max_copied: int = 5_000_000) -> DataFrame:
+def distinct_messages(
+    envelopes: DataFrame, max_copied: int = 5_000_000, small_input_bytes: int = 1 << 30
+) -> DataFrame:
     """One row per message identity, keeping the columns the parser reads.
 
     Rows sharing an identity are copies of one message, identical in every
@@ -62,11 +65,13 @@ def distinct_messages(envelopes: DataFrame, max_copied: int = 5_000_000) -> Data
     count is known to be at most ``max_copied``. Messages outside that set
     pass through without any shuffle; only the copied ones go through a
     ``distinct``. When the set is larger, or no checkpoint folder is
-    configured, a plain hash ``distinct`` over the envelope columns is used.
+    configured, a plain hash ``distinct`` over the envelope columns is used;
+    so it is for inputs Catalyst estimates below ``small_input_bytes``, where
+    one shuffle of everything costs less than the extra pass.
     """
     columns = envelopes.select(*IDENTITY, "timestamp", "value")
     spark = envelopes.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
+    if spark.sparkContext.getCheckpointDir() is None or estimated_bytes(columns) < small_input_bytes:
         return columns.distinct()
     copied = (
         envelopes.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_copies"))
