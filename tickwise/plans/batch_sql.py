@@ -365,3 +365,29 @@ SOCKET_WORD_COUNT_SQL = WORD_COUNT_SQL.replace("FROM text_lines)", "FROM text_li
 ARCHIVED_TRADES_SQL = f"""WITH {PARSED_MESSAGES_CTE}
 SELECT topic, "partition", "offset", nullif(stockName, '') AS stockName, tradeType, price, quantity,
        "timestamp", eventTimeReadable FROM trades"""
+
+# The 3 s/1 s watermarked stream over landed CSV files, arriving by hour of file time.
+CSV_MOVING_STATS_STREAM_SQL = f"""WITH {CSV_ROWS_CTE},
+landed AS (SELECT file_path, any_value(date_trunc('hour', file_mtime)) AS batch_start FROM trade_csv_lines GROUP BY file_path),
+timed AS (
+  SELECT c.stockName, c.price, epoch_us(make_timestamp(c."timestamp" * 1000)) AS t, l.batch_start
+  FROM csv_rows c JOIN landed l USING (file_path) WHERE c."timestamp" IS NOT NULL
+),
+marks AS (
+  SELECT batch_start, max(max(t)) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 5000000 AS wm
+  FROM timed GROUP BY batch_start
+),
+marks2 AS (
+  SELECT batch_start, lag(wm) OVER (ORDER BY batch_start) AS wm_before,
+         last(wm) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final_wm
+  FROM marks
+),
+pairs AS (
+  SELECT stockName, price, wm_before, final_wm, (t - (((t % 1000000) + 1000000) % 1000000)) - i * 1000000 AS s
+  FROM timed JOIN marks2 USING (batch_start), range(3) r(i)
+)
+SELECT make_timestamp(s) AS "start", make_timestamp(s + 3000000) AS "end", stockName,
+       avg(price) AS price, min(price) AS minPrice, max(price) AS maxPrice, count(price) AS "count"
+FROM pairs
+WHERE (wm_before IS NULL OR s + 3000000 > wm_before) AND s + 3000000 <= final_wm
+GROUP BY s, stockName"""
