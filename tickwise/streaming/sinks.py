@@ -169,3 +169,24 @@ def start(
     if name:
         writer = writer.queryName(name)
     return writer.start()
+
+
+def start_memory(
+    df: DataFrame,
+    name: str,
+    *,
+    output_mode: str = "append",
+    trigger: Mapping[str, object] | None = None,
+    checkpoint: str | None = None,
+):
+    """Expose a stream's output as the in-memory table ``name`` for SQL.
+
+    The table lives on the driver, so this is for small results: inspection,
+    tests and dashboards over aggregates, never raw feeds.
+    """
+    writer = df.writeStream.format("memory").queryName(name).outputMode(output_mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
