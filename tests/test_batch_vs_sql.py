@@ -64,6 +64,7 @@ REPLAY_CASES = [
     ("stream_batch_progress", batch.stream_batch_progress, sql.STREAM_BATCH_PROGRESS_SQL, ["batch_start"]),
     ("replayed_moving_stats", batch.replayed_moving_stats, sql.MOVING_STATS_STREAM_SQL, ["start", "stockName"]),
     ("ks_stationarity", batch.ks_stationarity, sql.KS_STATIONARITY_SQL, ["stockName"]),
+    ("price_bars_1m", batch.price_bars_1m, sql.PRICE_BARS_1M_SQL, ["stockName", "bar_start"]),
 ]
 
 

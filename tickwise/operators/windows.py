@@ -152,7 +152,8 @@ def moving_average(
 ) -> DataFrame:
     """Mean of each row's value and the ``k - 1`` rows of the same key just before it.
 
-    Null while fewer than ``k`` rows exist up to it. A plain window over
+    Null while fewer than ``k`` rows exist up to it; ``key`` must not be null.
+    A plain window over
     ``partitionBy(key)`` would sort every row of a hot key in one task, so rows
     are windowed per ``(key, time bucket)`` instead, and the first rows of a
     bucket borrow their predecessors from the tails of earlier buckets. The
@@ -173,18 +174,18 @@ def moving_average(
         return rows.withColumn(name, F.col(value).cast("double")).drop("_bucket", "_rn", "_recent")
 
     # The last k - 1 rows of each bucket, and for each bucket the k - 1 rows
-    # that precede it across earlier buckets of the same key.
-    from_end = Window.partitionBy(key, "_bucket").orderBy(*[c.desc() for c in ordering])
+    # that precede it across earlier buckets of the same key. Positions from
+    # the end come from the bucket's row count, so no second sort is needed.
+    rows = rows.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "_bucket")))
     tails = (
-        rows.select(key, "_bucket", *order, value)
-        .withColumn("_rev", F.row_number().over(from_end))
+        rows.select(key, "_bucket", *order, value, "_cnt", (F.col("_cnt") - F.col("_rn") + 1).alias("_rev"))
         .where(F.col("_rev") <= k - 1)
     )
     across = Window.partitionBy(key).orderBy("_bucket", *ordering)
     before = (
         tails.withColumn("_prior", F.collect_list(value).over(across.rowsBetween(-(k - 1), -1)))
-        .withColumn("_first", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*ordering)))
-        .where(F.col("_first") == 1)
+        # The bucket's first tail row is the (k-1)-th from its end, or its first row.
+        .where(F.col("_rev") == F.least(F.lit(k - 1), F.col("_cnt")))
         .select(F.col(key).alias("_pkey"), F.col("_bucket").alias("_pbucket"), "_prior")
     )
     empty = F.array().cast("array<double>")
@@ -196,11 +197,11 @@ def moving_average(
         F.concat(F.when(need > 0, borrowed).otherwise(empty), recent)
     )
     mean = F.aggregate(window_values, F.lit(0.0), lambda acc, x: acc + x) / F.size(window_values)
+    # Plain equality on (key, bucket) matches the window's partitioning, so
+    # the rows are not shuffled again; keys are never null for parsed trades.
     joined = rows.join(
-        before,
-        F.col(key).eqNullSafe(F.col("_pkey")) & (F.col("_bucket") == F.col("_pbucket")),
-        "left",
+        before, (F.col(key) == F.col("_pkey")) & (F.col("_bucket") == F.col("_pbucket")), "left"
     )
     return joined.withColumn(name, F.when(F.size(window_values) >= k, mean)).drop(
-        "_bucket", "_rn", "_recent", "_prior", "_pkey", "_pbucket"
+        "_bucket", "_rn", "_recent", "_prior", "_pkey", "_pbucket", "_cnt"
     )

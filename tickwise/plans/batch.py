@@ -198,3 +198,8 @@ def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
 
 def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.arima_forecast(trades(spark, folder))
+
+
+def price_bars_1m(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean finite price and trade count per symbol and UTC minute."""
+    return timeseries.price_bars(trades(spark, folder), "1 minute")

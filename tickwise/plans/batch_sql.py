@@ -391,3 +391,7 @@ SELECT make_timestamp(s) AS "start", make_timestamp(s + 3000000) AS "end", stock
 FROM pairs
 WHERE (wm_before IS NULL OR s + 3000000 > wm_before) AND s + 3000000 <= final_wm
 GROUP BY s, stockName"""
+
+PRICE_BARS_1M_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT stockName, date_trunc('minute', "timestamp") AS bar_start, avg(price) AS price, count(*) AS trades
+FROM trades WHERE NOT isnan(price) AND NOT isinf(price) GROUP BY stockName, bar_start"""
