@@ -43,11 +43,23 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def builder(app_name: str = "tickwise", master: str | None = None) -> SparkSession.Builder:
+def builder(
+    app_name: str = "tickwise",
+    master: str | None = None,
+    *,
+    shuffle_partitions: int | None = None,
+    max_partition_bytes: str = "256m",
+    advisory_partition_bytes: str = "256m",
+) -> SparkSession.Builder:
     """A session builder with the settings these jobs are tuned for.
 
-    AQE re-plans joins and coalesces shuffle partitions at run time; skew-join
-    splitting handles a hot symbol. Callers add cluster sizing on top.
+    AQE re-plans joins and coalesces shuffle partitions at run time and splits
+    skewed join partitions (a hot symbol). Scans read splits of
+    ``max_partition_bytes``; shuffles aim at ``advisory_partition_bytes`` per
+    partition after coalescing. ``shuffle_partitions`` is the starting count
+    before coalescing: set it to roughly shuffle volume / 256 MB for a big
+    cluster. Streaming checkpoints fix the state partition count at their first
+    start, so choose it before a job's first run.
     """
     b = (
         SparkSession.builder.appName(app_name)
@@ -55,9 +67,13 @@ def builder(app_name: str = "tickwise", master: str | None = None) -> SparkSessi
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         b = b.master(master)
     return b
