@@ -377,3 +377,21 @@ def test_identity_first_dedup_matches_plain_distinct(spark):
     forced = messages.distinct_messages(env, small_input_bytes=0)
     assert sorted(tuple(r) for r in forced.collect()) == sorted(
         tuple(r) for r in env.select("topic", "partition", "offset", "timestamp", "value").distinct().collect())
+
+
+def test_ingest_drops_a_copy_that_arrives_one_batch_later(spark, tmp_path):
+    from tickwise.sources.streams import envelope_file_stream
+    from tickwise.streaming import jobs
+
+    run = str(tmp_path)
+    first = envelopes(spark, ["A,BUY ,1.00,1,1700000000000,x", "oops"])
+    second = envelopes(spark, ["A,BUY ,1.00,1,1700000000000,x", "oops", "B,SELL,2.00,2,1700000001000,y"])
+    for i, batch in enumerate([first, second]):
+        batch.write.parquet(f"{run}/in/b{i}")
+        q = jobs.start_ingest(envelope_file_stream(spark, f"{run}/in"), f"{run}/trades", f"{run}/rejects",
+                              f"{run}/ck", trigger={"availableNow": True})
+        assert q.awaitTermination(300)
+    trades = spark.read.parquet(f"{run}/trades").select("offset").collect()
+    rejects = spark.read.parquet(f"{run}/rejects").select("offset").collect()
+    assert sorted(r[0] for r in trades) == [0, 2]
+    assert sorted(r[0] for r in rejects) == [1]

@@ -6,9 +6,10 @@ micro-batch, parses, and publishes accepted trades and the quarantine of
 rejected messages, one folder per batch. Downstream jobs read the accepted
 trades as a file stream and keep their own state and checkpoint.
 
-Deduplicating inside the ingest batch, rather than with a streaming
-``dropDuplicates``, keeps the state bounded: a copy of a message carries the
-same broker time and so arrives in the same batch, whereas a streaming
+Deduplicating inside the ingest batch (and against the batch before it),
+rather than with a streaming ``dropDuplicates``, keeps the state bounded: a
+copy of a message carries the same broker time and so arrives in the same or
+the next batch, whereas a streaming
 deduplication keyed on identity would hold every identity ever seen, and one
 tied to the event-time watermark would also discard late trades that still
 belong in open windows.
@@ -45,14 +46,32 @@ TRADE_SCHEMA = T.StructType(
 )
 
 
+IDENTITY_SCHEMA = "topic string, partition int, offset bigint"
+
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_batch(trades_root: str, rejects_root: str):
-    """The ``foreachBatch`` body of the ingest stage."""
+def ingest_batch(trades_root: str, rejects_root: str, lookback: int = 1):
+    """The ``foreachBatch`` body of the ingest stage.
+
+    Besides the copies inside the batch, identities already published by the
+    previous ``lookback`` batches are dropped, so a copy that straddles a batch
+    boundary still counts once; only their identity columns are read.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = messages.parse_messages(messages.distinct_messages(batch)).persist()
+        spark = batch.sparkSession
+        fresh = messages.distinct_messages(batch)
+        earlier = [
+            path
+            for b in range(max(0, batch_id - lookback), batch_id)
+            for path in (f"{trades_root}/batch_id={b}", f"{rejects_root}/batch_id={b}")
+            if S.path_exists(spark, path)
+        ]
+        if earlier:
+            seen = spark.read.schema(IDENTITY_SCHEMA).parquet(*earlier)
+            fresh = fresh.join(seen, messages.IDENTITY, "left_anti")
+        parsed = messages.parse_messages(fresh).persist()
         try:
             accepted = parsed.where(F.col("reason").isNull()).select(*messages.TRADE_COLUMNS)
             rejected = parsed.where(F.col("reason").isNotNull()).select(
