@@ -395,3 +395,14 @@ def test_ingest_drops_a_copy_that_arrives_one_batch_later(spark, tmp_path):
     rejects = spark.read.parquet(f"{run}/rejects").select("offset").collect()
     assert sorted(r[0] for r in trades) == [0, 2]
     assert sorted(r[0] for r in rejects) == [1]
+
+
+def test_json_messages_keep_nan_and_infinity_as_numbers(spark):
+    import json
+
+    stats = spark.createDataFrame(
+        [("NaN", float("nan"), float("inf"), float("-inf"), 1)],
+        "stockName string, price double, minPrice double, maxPrice double, count bigint")
+    value = json.loads(messages.json_messages(stats).first()["value"])
+    assert value["stockName"] == "NaN"
+    assert math.isnan(value["price"]) and value["minPrice"] == float("inf") and value["maxPrice"] == float("-inf")

@@ -14,10 +14,12 @@ only ones that move through a ``distinct``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.plans.joins import estimated_bytes
 from tickwise.functions.parsing import (
@@ -208,15 +210,21 @@ def price_screen(trades: DataFrame, threshold: float = 70.0) -> DataFrame:
 def json_messages(stats: DataFrame, key: str = "stockName") -> DataFrame:
     """One message per row: key is the symbol, value the whole row as JSON.
 
-    Timestamps are ISO-8601 UTC text with milliseconds; null fields are left out.
+    Timestamps are ISO-8601 UTC text with milliseconds; null fields are left
+    out. Spark's JSON writer quotes NaN and Infinity, which would turn them
+    into strings; for the floating-point fields they are unquoted again, so
+    they stay numbers for readers that accept them (quotes inside string values
+    are escaped, so text fields cannot match).
     """
-    return stats.select(
-        F.col(key).cast("string").alias("key"),
-        F.to_json(
-            F.struct(*[F.col(c) for c in stats.columns]),
-            {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"},
-        ).alias("value"),
+    value = F.to_json(
+        F.struct(*[F.col(c) for c in stats.columns]),
+        {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"},
     )
+    floats = [f.name for f in stats.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    if floats:
+        names = "|".join(re.escape(n) for n in floats)
+        value = F.regexp_replace(value, f'"({names})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    return stats.select(F.col(key).cast("string").alias("key"), value.alias("value"))
 
 
 def value_messages(df: DataFrame, column: str = "stockName") -> DataFrame:
