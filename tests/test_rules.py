@@ -406,3 +406,23 @@ def test_json_messages_keep_nan_and_infinity_as_numbers(spark):
     value = json.loads(messages.json_messages(stats).first()["value"])
     assert value["stockName"] == "NaN"
     assert math.isnan(value["price"]) and value["minPrice"] == float("inf") and value["maxPrice"] == float("-inf")
+
+
+def test_progress_rows_report_rows_dropped_by_the_watermark(spark, tmp_path):
+    from tickwise.sources.streams import envelope_file_stream
+    from tickwise.streaming import jobs
+    from tickwise.streaming import sinks as S
+
+    env = _late_scenario(spark)
+    run = str(tmp_path)
+    dropped = []
+    for h in range(4):
+        env.where(F.hour("timestamp") == h).write.parquet(f"{run}/in/h{h}")
+        q = jobs.start_ingest(envelope_file_stream(spark, f"{run}/in"), f"{run}/trades", f"{run}/rejects",
+                              f"{run}/ck/ingest", trigger={"availableNow": True})
+        assert q.awaitTermination(300)
+        q = jobs.start_moving_stats(jobs.trade_stream(spark, f"{run}/trades"), f"{run}/ck/stats",
+                                    [S.file_sink(f"{run}/out")], trigger={"availableNow": True})
+        assert q.awaitTermination(300)
+        dropped.append(sum(r[4] for r in S.progress_rows(q)))
+    assert dropped == [0, 0, 4, 0]

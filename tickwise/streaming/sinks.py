@@ -190,3 +190,28 @@ def start_memory(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+PROGRESS_SCHEMA = (
+    "run_id string, batch_id bigint, input_rows bigint, watermark string, "
+    "dropped_by_watermark bigint, state_rows bigint"
+)
+
+
+def progress_rows(query) -> list[tuple]:
+    """One tuple per micro-batch the query ran: inputs, watermark, rows dropped as late, state rows.
+
+    Read from the query's own progress reports (a few numbers per batch).
+    """
+    out = []
+    for p in query.recentProgress:
+        ops = p.get("stateOperators") or []
+        out.append((
+            p.get("runId"),
+            p.get("batchId"),
+            p.get("numInputRows"),
+            (p.get("eventTime") or {}).get("watermark"),
+            sum(o.get("numRowsDroppedByWatermark", 0) for o in ops),
+            sum(o.get("numRowsTotal", 0) for o in ops),
+        ))
+    return out
