@@ -426,3 +426,29 @@ def test_progress_rows_report_rows_dropped_by_the_watermark(spark, tmp_path):
         assert q.awaitTermination(300)
         dropped.append(sum(r[4] for r in S.progress_rows(q)))
     assert dropped == [0, 0, 4, 0]
+
+
+def test_processing_time_windows_hold_each_symbol_once_on_a_table(spark):
+    trades = example_trades(spark)
+    got = {r["stockName"]: r for r in windows.processing_time_stats(trades).collect()}
+    whole = {r["stockName"]: r for r in windows.symbol_stats(trades).collect()}
+    assert set(got) == set(whole)
+    for sym, r in got.items():
+        assert (r["end"] - r["start"]).total_seconds() == 4
+        assert r["count"] == whole[sym]["count"] and abs(r["avgPrice"] - whole[sym]["avgPrice"]) < 1e-9
+
+
+def test_forecast_beats_the_last_value_on_held_out_bars():
+    rnd = random.Random(11)
+    wins = 0
+    for trial in range(20):
+        # A drifting series with autocorrelated steps, made up for the test.
+        y, d = [100.0], 0.0
+        for _ in range(300):
+            d = 0.3 + 0.6 * (d - 0.3) + rnd.gauss(0, 0.05)
+            y.append(y[-1] + d)
+        train, held_out = y[:-1], y[-1]
+        beta, _ = timeseries.fit_ar_on_differences(train, 2)
+        forecast = timeseries.forecast_ar_on_differences(train, beta, 1)[0]
+        wins += abs(forecast - held_out) < abs(train[-1] - held_out)
+    assert wins >= 17
