@@ -63,3 +63,13 @@ def test_large_input_dedup_shuffles_only_copies_before_the_window_aggregate(spar
     # One exchange for the window aggregate, one for the copied messages only.
     assert len(exchanges) == 2 and any("window" in line for line in exchanges)
     assert stats.agg(F.sum("count")).first()[0] == 3 * 20
+
+
+def test_term_lookup_broadcasts_the_checked_query_side(spark):
+    from tickwise.operators import text
+
+    lines = spark.createDataFrame([(1, "red fish red"), (2, "blue fish")], "line_id bigint, value string")
+    queries = spark.createDataFrame([(10, "red fish")], "query_id bigint, query string")
+    plan = _plan(text.term_positions(lines, queries))
+    assert "BroadcastHashJoin" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

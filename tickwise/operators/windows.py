@@ -153,12 +153,12 @@ def moving_average(
     """Mean of each row's value and the ``k - 1`` rows of the same key just before it.
 
     Null while fewer than ``k`` rows exist up to it; ``key`` must not be null.
-    A plain window over
-    ``partitionBy(key)`` would sort every row of a hot key in one task, so rows
-    are windowed per ``(key, time bucket)`` instead, and the first rows of a
-    bucket borrow their predecessors from the tails of earlier buckets. The
-    tails table holds at most ``k - 1`` rows per bucket, so its per-key size is
-    bounded by the time span, not by the number of trades.
+    A plain window over ``partitionBy(key)`` would sort every row of a hot key
+    in one task, so rows are windowed per ``(key, time bucket)`` instead, and
+    the first rows of a bucket borrow their predecessors from the tails of
+    earlier buckets. The tails table holds at most ``k - 1`` rows per bucket,
+    so its per-key size is bounded by the time span, not by the number of
+    trades. Choose ``bucket_seconds`` so a hot key's bucket fits one task.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
