@@ -27,8 +27,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from tokenizers import Tokenizer
 
-from tickwise.llm.shared import read_table, text_slices
+from tickwise.llm.shared import read_table, slices
 from tickwise.llm.subwords import ChunkCache, expand, worker_cache
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -128,9 +129,12 @@ class SegmentTreeMerger:
 
 
 class WordBpe:
-    """A word vocabulary file: how texts fall into words, words into bytes, and bytes merge into ids."""
+    """A word vocabulary file: how texts fall into words, words into bytes, and bytes merge into ids.
 
-    def __init__(self, text: str):
+    ``library=True`` leaves the merging of each distinct word to the tokenizers library.
+    """
+
+    def __init__(self, text: str, library: bool = False):
         file = json.loads(text)
         model, vocab = file["model"], dict(file["model"]["vocab"])
         self.special = {x["content"]: x["id"] for x in file["added_tokens"]}
@@ -138,7 +142,8 @@ class WordBpe:
         split = next(x for x in file["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        alphabet = byte_alphabet()
+        alphabet = self.alphabet = byte_alphabet()
+        self.model = Tokenizer.from_str(text).model if library else None
         self.inner = np.array([vocab[c] for c in alphabet], np.int32)
         self.last = np.array([vocab[c + end] for c in alphabet], np.int32)
         pairs = [x if isinstance(x, list) else x.split(" ") for x in model["merges"]]
@@ -167,7 +172,20 @@ class WordBpe:
         return ids[expand(starts[codes], counts[codes])], np.diff(ends[np.concatenate([[0], np.cumsum(n)])]).astype(np.int32)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of distinct words and their numbers; words of like length are merged side by side."""
+        """Ids of distinct words and their numbers."""
+        return self._library_words(words) if self.model else self._tree_words(words)
+
+    def _library_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        shown, special, merge = self.alphabet, self.special, self.model.tokenize
+        found = [
+            [special[w]] if w in special else [x.id for x in merge(w if w.isascii() else "".join(shown[b] for b in w.encode("utf-8")))]
+            for w in words
+        ]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
+
+    def _tree_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of like length are merged side by side."""
         raw = [w.encode("utf-8") for w in words]
         sizes = np.fromiter(map(len, raw), np.int64, len(raw))
         fixed = np.fromiter((w in self.special for w in words), bool, len(words))
@@ -201,29 +219,30 @@ class WordBpe:
         return ids[np.argsort(owner, kind="stable")], counts
 
 
-_MODELS: dict[int, WordBpe] = {}
+_MODELS: dict[tuple[int, bool], WordBpe] = {}
 
 
-def _model(text: str) -> WordBpe:
-    if hash(text) not in _MODELS:
-        _MODELS[hash(text)] = WordBpe(text)
-    return _MODELS[hash(text)]
+def _model(text: str, library: bool = False) -> WordBpe:
+    if (hash(text), library) not in _MODELS:
+        _MODELS[hash(text), library] = WordBpe(text, library)
+    return _MODELS[hash(text), library]
 
 
-def _cache(text: str) -> ChunkCache:
-    return worker_cache(f"segment-tree-{hash(text)}", lambda: _model(text).chunks)
+def word_cache(text: str, library: bool = False) -> ChunkCache:
+    """This worker's cache of encoded chunks for a vocabulary."""
+    return worker_cache(f"{hash(text)}-{library}", lambda: _model(text, library).chunks)
 
 
 def encode(df: DataFrame, vocabulary: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``df`` with the ids of each whole text as an array column; ``vocabulary`` is the file's text."""
 
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = _cache(vocabulary)
-        for texts in batches:
-            parts = [cache.texts(x) for x in text_slices(texts)]
-            counts = np.concatenate([n for _, n in parts])
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([x for x, _ in parts])))
+        cache = word_cache(vocabulary)
+        for batch in batches:
+            for texts in slices(batch):
+                found, counts = cache.texts(texts)
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))
 
     return df.withColumn(into, arrow_udf(ids, "array<int>")(F.col(text)))
 
@@ -233,10 +252,11 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", into: str = "
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _model(vocabulary).tokens
-        for lists in batches:
-            values = tokens.take(lists.flatten())
-            counts = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), values), pa.scalar(" ", values.type)).cast(pa.string())
+        for batch in batches:
+            for lists in slices(batch):
+                values = tokens.take(lists.flatten())
+                counts = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                yield pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), values), pa.scalar(" ", values.type)).cast(pa.string())
 
     return df.withColumn(into, arrow_udf(texts, "string")(F.col(ids)))

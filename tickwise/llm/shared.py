@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwise.session import new_run_folder
 from tickwise.sources.tables import read_table
 
-__all__ = ["fold", "read_table", "text_slices", "written"]
+__all__ = ["fold", "read_table", "slices", "written"]
 
 
 def written(df: DataFrame, label: str, *, compression: str = "zstd") -> DataFrame:
@@ -32,14 +33,17 @@ def fold(key: Column, parts: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 16_000_000) -> Iterator[pa.Array]:
-    """Consecutive slices of a string array of about ``max_bytes`` each; one longer text is a slice alone."""
-    start = size = 0
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-    for i, n in enumerate(lengths.tolist()):
-        if size and size + n > max_bytes:
-            yield texts.slice(start, i - start)
-            start, size = i, 0
-        size += n
-    if start < len(texts) or not len(texts):
-        yield texts.slice(start)
+def slices(column: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
+    """Consecutive slices of a string, binary or list column, each of about ``most`` bytes (list values: a
+    quarter as many); one longer value is a slice alone. Keeps what a task holds at once bounded."""
+    lists = pa.types.is_list(column.type)
+    sizes = pc.list_value_length(column) if lists else pc.binary_length(column)
+    sizes = sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) * (4 if lists else 1)
+    start = held = 0
+    for i, n in enumerate(sizes.tolist()):
+        if held and held + n > most:
+            yield column.slice(start, i - start)
+            start, held = i, 0
+        held += n
+    if start < len(column) or not len(column):
+        yield column.slice(start)

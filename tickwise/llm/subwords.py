@@ -30,7 +30,7 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class ChunkCache:
     """Ids of chunks already encoded by this worker; it is emptied when ``limit`` characters are held."""
 
-    def __init__(self, encode: ChunkEncoder, limit: int = 12_000_000):
+    def __init__(self, encode: ChunkEncoder, limit: int = 6_000_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -81,23 +81,3 @@ def worker_cache(name: str, make: Callable[[], ChunkEncoder]) -> ChunkCache:
     if name not in _CACHES:
         _CACHES[name] = ChunkCache(make())
     return _CACHES[name]
-
-
-def library_encoder(vocabulary: str) -> ChunkEncoder:
-    """A chunk encoder over the tokenizers library; ``vocabulary`` is the text of its JSON file."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int32, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
-
-    return encode
-
-
-def library_cache(vocabulary: str) -> ChunkCache:
-    return worker_cache(f"library-{hash(vocabulary)}", lambda: library_encoder(vocabulary))

@@ -30,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.shared import text_slices, written
-from tickwise.llm.subwords import library_cache
+from tickwise.llm.bpe import word_cache
+from tickwise.llm.shared import slices, written
 
 MAX_BITS = 18
 BLOCK = 256
@@ -124,14 +124,23 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
+def parts(batches: Iterator[pa.RecordBatch], column: str | int, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces that hold about ``most`` bytes of one column."""
+    for batch in batches:
+        done = 0
+        for piece in slices(batch.column(column), most):
+            yield batch.slice(done, len(piece))
+            done += len(piece)
+
+
 def tokenized(df: DataFrame, vocabulary: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, ids as little-endian 32-bit integers) of each whole text, with the end id appended."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = library_cache(vocabulary)
+        cache = word_cache(vocabulary, library=True)
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column(1)):
+            for texts in slices(batch.column(1)):
                 ids, counts = cache.texts(texts)
                 out = np.insert(ids.astype("<u4"), np.cumsum(counts), end_id)
                 yield pa.record_batch([batch.column(0).slice(done, len(texts)), _binary(out.tobytes(), (counts + 1) * 4)], ["doc_id", "ids"])
@@ -169,7 +178,7 @@ def write_token_files(df: DataFrame, path: str, vocabulary: str, end_id: int, do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes(used, lengths)
-        for batch in batches:
+        for batch in parts(batches, 1):
             flat, sizes = _flat(batch.column(1))
             n = sizes // 4
             payload, bytes_of, offset = codes.encode(flat.view("<u4").astype(np.int64), n)
@@ -210,7 +219,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Codes(used, lengths)
-        for batch in batches:
+        for batch in parts(batches, "payload", 1_500_000):
             payload, sizes = _flat(batch.column("payload"))
             n, marks = batch.column("n_tokens").to_numpy(), batch.column("checkpoints")
             blocks = marks.value_lengths().to_numpy()
