@@ -27,6 +27,28 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(total)
 
 
+#: What separates words: the six ASCII white-space characters.
+WHITE_SPACE = b"\t\n\v\f\r "
+
+
+def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts, A-Z lower-cased, as a dictionary array, and the number of words up to each text's end, from 0.
+
+    ``separators`` are ASCII characters, so every character outside ASCII is part of a word.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    table = bytes(32 if b in separators else b + 32 if 65 <= b <= 90 else b for b in range(256))
+    offsets = texts.buffers()[1].slice(texts.offset * 8, (len(texts) + 1) * 8)
+    bounds = np.frombuffer(offsets, np.int64)
+    data = (texts.buffers()[2] or b"")[bounds[0] : bounds[-1]] if len(bounds) else b""
+    plain = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(np.ascontiguousarray(bounds - bounds[0])), pa.py_buffer(bytes(data).translate(table))])
+    lists = pc.split_pattern(plain, " ")
+    tokens = lists.flatten()
+    real = pc.greater(pc.binary_length(tokens), 0)
+    ends = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+    return tokens.filter(real).dictionary_encode(), ends
+
+
 class ChunkCache:
     """Ids of chunks already encoded by this worker; it is emptied when ``limit`` characters are held."""
 
