@@ -1,7 +1,8 @@
 """Toxicity by nearest labelled examples: exact TF-IDF cosine over a block-max inverted index.
 
 **Examples.** Up to ``EXAMPLES`` labelled documents of either label, picked by a
-hash of their key; copies of an example count once. Terms whose share of toxic
+hash of their key; copies of an example count once. A text's terms are its words
+and their beginnings, so that inflected forms meet. Terms whose share of toxic
 examples could be chance (a binomial bound over the whole vocabulary) carry no
 evidence and are left out of the vectors.
 
@@ -19,8 +20,8 @@ examples of both labels every text scores the share of toxic labels (0 if none).
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tickwise.llm.shared import slices
+from tickwise.llm.shared import slices, written
 from tickwise.llm.subwords import words_of
 
 EXAMPLES = 3000
 NEIGHBOURS = 15
 BLOCK = 64
 BINS = 5
+BEGINNINGS = (4, 5, 6, 7)
 NON_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES) -> tuple[list, float]:
-    """Rows (doc_id, label, terms) of at most ``most`` documents of either label, and the share of label 1 among all labels."""
-    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
-    share = known.agg(F.avg("label")).first()[0] or 0.0
+def features(words: pa.Array) -> list[pa.Array]:
+    """The terms of each word: itself, and its beginnings of each length in ``BEGINNINGS`` (null where it isn't longer)."""
+    longer = pc.utf8_length(words)
+    mark, nothing = pa.scalar("^", words.type), pa.scalar("", words.type)
+    starts = [pc.binary_join_element_wise(mark, pc.utf8_slice_codeunits(words, 0, k), nothing) for k in BEGINNINGS]
+    return [words, *(pc.if_else(pc.greater(longer, k), x, pa.scalar(None, words.type)) for k, x in zip(BEGINNINGS, starts))]
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES) -> DataFrame:
+    """(doc_id, label, terms, counts) of at most ``most`` documents of either label, copies left out."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     picks = [known.where(F.col("label") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for x in (0, 1)]
     picked = F.broadcast(picks[0].unionByName(picks[1]))  # 2 * most rows of two numbers
 
@@ -51,38 +60,40 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
             for row in range(batch.num_rows):
                 coded, _ = words_of(batch.column("text").slice(row, 1), NON_WORD)
                 counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
-                columns = [coded.dictionary.cast(pa.string()), pa.array(counts.astype(np.int32))]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns]
+                named = [(x.drop_null(), counts[x.is_valid().to_numpy(zero_copy_only=False)]) for x in features(coded.dictionary)]
+                found = pa.table({"term": pa.concat_arrays([x for x, _ in named]), "n": np.concatenate([n for _, n in named])}).group_by("term").aggregate([("n", "sum")])
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), x.combine_chunks()) for x in (found["term"].cast(pa.string()), found["n_sum"].cast(pa.int32()))]
                 yield pa.record_batch([batch.column("doc_id").slice(row, 1), batch.column("label").slice(row, 1), *lists], ["doc_id", "label", "terms", "counts"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(picked, "doc_id")
-    return rows.mapInArrow(terms, "doc_id long, label int, terms array<string>, counts array<int>").collect(), share
+    found = rows.mapInArrow(terms, "doc_id long, label int, terms array<string>, counts array<int>")
+    few = F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 3)
+    return written(found.withColumn("few", few).dropDuplicates(["label", "few"]).drop("few"), "labelled-examples")
+
+
+class Example(NamedTuple):
+    doc_id: int
+    label: int
+    terms: list[str]
+    counts: list[int]
 
 
 class ExampleIndex:
     """The examples' TF-IDF vectors as posting lists in blocks."""
 
-    def __init__(self, rows: list, share: float):
-        seen, examples = set(), []
-        for row in sorted(rows, key=lambda r: (r.doc_id, r.label)):
-            print_ = (row.label, *sorted(row.terms, key=lambda t: pa_hash(t))[:3])
-            if print_ not in seen:
-                seen.add(print_)
-                examples.append(row)
+    def __init__(self, rows: list, support: dict[str, int], share: float):
+        """``rows``: examples (doc_id, label, terms, counts) with terms of ``support``, their numbers of examples."""
         self.share = share
-        self.ids = np.array([r.doc_id for r in examples], np.int64)
-        self.labels = np.array([r.label for r in examples], float)
-        n, base = len(examples), float(self.labels.mean()) if examples else 0.0
-        support = Counter(t for r in examples for t in r.terms)
-        toxic = Counter(t for r in examples if r.label for t in r.terms)
-        need = np.log(10 * max(len(support), 1))
-        self.terms = sorted(t for t, k in support.items() if 0 < base < 1 and k * divergence(toxic[t] / k, base) > need)
+        self.ids = np.array([r.doc_id for r in rows], np.int64)
+        self.labels = np.array([r.label for r in rows], float)
+        n = len(rows)
+        self.terms = sorted(support)
         code = {t: i for i, t in enumerate(self.terms)}
         self.idf = np.log(n / np.array([support[t] for t in self.terms], float)) + 1 if self.terms else np.zeros(0)
         blocks = (n + BLOCK - 1) // BLOCK
         self.weights = np.zeros((blocks, len(self.terms), BLOCK), np.float32)
-        for i, row in enumerate(examples):
-            own = [(code[t], c) for t, c in zip(row.terms, row.counts) if t in code]
+        for i, row in enumerate(rows):
+            own = [(code[t], c) for t, c in zip(row.terms, row.counts)]
             if own:
                 at, tf = map(np.array, zip(*own))
                 self.weights[i // BLOCK, at, i % BLOCK] = self.vector(at, tf)
@@ -138,19 +149,28 @@ class ExampleIndex:
         return float(np.interp(place, np.arange(BINS), self.rates[1:])), self.ids[found[:3]].tolist()
 
 
-def pa_hash(term: str) -> int:
-    """A stable pseudo-random order of terms."""
-    return int.from_bytes(term.encode()[:8], "big") * 0x9E3779B97F4A7C15 % (1 << 61)
-
-
-def divergence(share: float, base: float) -> float:
-    """Relative entropy of two rates, in nats: with the number of trials, the exponent of a binomial tail."""
-    parts = [p * np.log(p / q) for p, q in ((share, base), (1 - share, 1 - base)) if p > 0]
-    return float(sum(parts)) if share > base else 0.0
+def telling_terms(examples: DataFrame, n: int, toxic: int) -> DataFrame:
+    """(term, support): terms with more toxic examples than chance gives any term of the vocabulary."""
+    found = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("support"), F.sum("label").alias("toxic"))
+    found = written(found, "term-support")
+    base, rate = F.lit(toxic / max(n, 1)), F.col("toxic") / F.col("support")
+    part = lambda p, q: F.when(p > 0, p * F.log(p / q)).otherwise(0.0)
+    exponent = F.col("support") * (part(rate, base) + part(1 - rate, 1 - base))
+    return found.where((rate > base) & (exponent > float(np.log(10 * max(found.count(), 1))))).select("term", "support")
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES) -> ExampleIndex:
-    return ExampleIndex(*labelled_examples(docs, labels, label, most))
+    """The index of the labelled rows of ``labels`` (doc_id and ``label``) with their texts in ``docs``."""
+    share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0] or 0.0
+    examples = labelled_examples(docs, labels, label, most)
+    n, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    telling = telling_terms(examples, n, toxic)
+    support = {r.term: r.support for r in telling.collect()}
+    held = examples.select("doc_id", "label", F.explode(F.arrays_zip("terms", "counts")).alias("own")).select("doc_id", "label", F.col("own.terms").alias("term"), F.col("own.counts").alias("n"))
+    own = held.join(telling, "term").groupBy("doc_id", "label").agg(F.collect_list("term").alias("terms"), F.collect_list("n").alias("counts"))
+    rows = examples.select("doc_id", "label").join(own, ["doc_id", "label"], "left").orderBy("doc_id", "label")
+    vectors = [Example(r.doc_id, r.label, r.terms or [], r.counts or []) for r in rows.collect()]
+    return ExampleIndex(vectors, support, share)
 
 
 def score(df: DataFrame, index: ExampleIndex, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -161,10 +181,10 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text", into: str = "t
         for batch in batches:
             for texts in slices(batch):
                 coded, ends = words_of(texts, NON_WORD)
-                known = pc.index_in(coded.dictionary, value_set=vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)
-                codes = known[coded.indices.to_numpy()] if len(known) else np.zeros(0, np.int64)
-                places = np.flatnonzero(codes >= 0)
-                found = np.split(codes[places], np.searchsorted(places, ends[1:-1])) if len(texts) else []
+                known = np.array([pc.index_in(x, value_set=vocabulary).fill_null(-1).to_numpy(zero_copy_only=False) for x in features(coded.dictionary)])
+                telling = np.flatnonzero((known >= 0).any(axis=0)[coded.indices.to_numpy()])
+                found = np.split(telling, np.searchsorted(telling, ends[1:-1])) if len(texts) else []
+                found = [x[x >= 0] for x in (known[:, coded.indices.to_numpy()[at]].ravel() for at in found)]
                 results = [index.score(*np.unique(x, return_counts=True)) for x in found]
                 yield pa.array([{"score": s, "evidence": e} for s, e in results], pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))]))
 
