@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, token_files
-from tickwise.llm.shared import read_table
+from tickwise.llm import bpe, language_id, near_duplicates, phrase_index, token_files, toxicity
+from tickwise.llm.shared import fold, read_table
 from tickwise.session import new_run_folder
 
 
@@ -26,3 +26,33 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return done.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in 13-word windows of benchmark items, and which items those are."""
+    found = phrase_index.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    network = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text"), network)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones, with the nearest examples as evidence."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    found = toxicity.score(docs.select("doc_id", "text"), toxicity.train(docs, labels.where(~held_out)))
+    score = F.col("toxicity.score")
+    return found.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= toxicity.THRESHOLD).cast("int").alias("predicted"), "toxicity.evidence")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose 4-word shingles agree to 80 percent or more."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)

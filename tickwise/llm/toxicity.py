@@ -37,6 +37,8 @@ EXAMPLES = 3000
 NEIGHBOURS = 15
 BLOCK = 64
 BINS = 5
+#: Texts that score this much or more count as toxic.
+THRESHOLD = 0.7
 BEGINNINGS = (4, 5, 6, 7)
 NON_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
 
