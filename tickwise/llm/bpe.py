@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from tickwise.llm.shared import read_table, slices
+from tickwise.llm.shared import slices, small_batches
 from tickwise.llm.subwords import ChunkCache, expand, worker_cache
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -244,7 +244,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", into: str = "toke
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))
 
-    return df.withColumn(into, arrow_udf(ids, "array<int>")(F.col(text)))
+    return small_batches(df).withColumn(into, arrow_udf(ids, "array<int>")(F.col(text)))
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -259,4 +259,4 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", into: str = "
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), values), pa.scalar(" ", values.type)).cast(pa.string())
 
-    return df.withColumn(into, arrow_udf(texts, "string")(F.col(ids)))
+    return small_batches(df).withColumn(into, arrow_udf(texts, "string")(F.col(ids)))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tickwise.llm.shared import slices
+from tickwise.llm.shared import slices, small_batches
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -150,4 +150,4 @@ def identify(df: DataFrame, network: ByteNetwork, text: str = "text", into: str
     found = arrow_udf(run, "lang string, score double")(F.col(text))
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    return df.withColumn(into, found).withColumn(into, F.when(letters, F.col(into)).otherwise(nothing))
+    return small_batches(df).withColumn(into, found).withColumn(into, F.when(letters, F.col(into)).otherwise(nothing))

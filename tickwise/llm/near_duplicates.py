@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.shared import slices, written
+from tickwise.llm.shared import slices, small_batches, written
 from tickwise.llm.subwords import expand, words_of
 
 HALVES = 12
@@ -95,7 +95,7 @@ def signatures(df: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
                 )
                 done += len(texts)
 
-    return df.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, n_shingles long, key_a long, key_b long, halves array<long>")
+    return small_batches(df).select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, n_shingles long, key_a long, key_b long, halves array<long>")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:

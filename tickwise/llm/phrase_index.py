@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.shared import slices, written
+from tickwise.llm.shared import slices, small_batches, written
 from tickwise.llm.subwords import expand, words_of
 
 WINDOW = 13
@@ -58,7 +58,7 @@ def build_index(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
                 yield pa.record_batch([_list(x) for x in columns], ["doc_ids", "ends", "terms", "term_ends", "positions"])
                 done += len(texts)
 
-    blocks = df.select(F.col(doc_id).cast("long"), text).mapInArrow(run, INDEX)
+    blocks = small_batches(df).select(F.col(doc_id).cast("long"), text).mapInArrow(run, INDEX)
     return written(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "phrase-index")
 
 

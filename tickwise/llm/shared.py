@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tickwise.session import new_run_folder
 from tickwise.sources.tables import read_table
 
-__all__ = ["fold", "read_table", "slices", "written"]
+__all__ = ["fold", "read_table", "slices", "small_batches", "written"]
+
+BATCH_BYTES = 4_000_000
 
 
 def written(df: DataFrame, label: str, *, compression: str = "zstd") -> DataFrame:
@@ -33,7 +35,17 @@ def fold(key: Column, parts: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 
-def slices(column: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after bounding the Arrow batches of its session to ``BATCH_BYTES``.
+
+    Whole texts and index blocks are large rows; by Spark's own bound a worker
+    would hold many times what it works on. The setting stays for later queries.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
+def slices(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of a string, binary or list column, each of about ``most`` bytes (list values: a
     quarter as many); one longer value is a slice alone. Keeps what a task holds at once bounded."""
     lists = pa.types.is_list(column.type)

@@ -52,7 +52,7 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Dicti
 class ChunkCache:
     """Ids of chunks already encoded by this worker; it is emptied when ``limit`` characters are held."""
 
-    def __init__(self, encode: ChunkEncoder, limit: int = 6_000_000):
+    def __init__(self, encode: ChunkEncoder, limit: int = 4_000_000):
         self.encode, self.limit = encode, limit
         self._clear()
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.bpe import word_cache
-from tickwise.llm.shared import slices, written
+from tickwise.llm.shared import slices, small_batches, written
 
 MAX_BITS = 18
 BLOCK = 256
@@ -146,7 +146,7 @@ def tokenized(df: DataFrame, vocabulary: str, end_id: int, doc_id: str = "doc_id
                 yield pa.record_batch([batch.column(0).slice(done, len(texts)), _binary(out.tobytes(), (counts + 1) * 4)], ["doc_id", "ids"])
                 done += len(texts)
 
-    return df.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, ids binary")
+    return small_batches(df).select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, ids binary")
 
 
 def _id_counts(tokens: DataFrame) -> list:
@@ -215,7 +215,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` holds the document's ids as little-endian 32-bit integers."""
     codes = spark.read.parquet(f"{path}/codes").collect()  # one row per id in use
     used, lengths = np.array([r.token_id for r in codes], np.int64), np.array([r.length for r in codes], np.int64)
-    data = spark.read.parquet(f"{path}/data")
+    data = small_batches(spark.read.parquet(f"{path}/data"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Codes(used, lengths)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tickwise.llm.shared import slices, written
+from tickwise.llm.shared import slices, small_batches, written
 from tickwise.llm.subwords import words_of
 
 EXAMPLES = 3000
@@ -67,7 +67,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), x.combine_chunks()) for x in (found["term"].cast(pa.string()), found["n_sum"].cast(pa.int32()))]
                 yield pa.record_batch([batch.column("doc_id").slice(row, 1), batch.column("label").slice(row, 1), *lists], ["doc_id", "label", "terms", "counts"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(picked, "doc_id")
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), "text").join(picked, "doc_id")
     found = rows.mapInArrow(terms, "doc_id long, label int, terms array<string>, counts array<int>")
     few = F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 3)
     return written(found.withColumn("few", few).dropDuplicates(["label", "few"]).drop("few"), "labelled-examples")
@@ -190,4 +190,4 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text", into: str = "t
                 results = [index.score(*np.unique(x, return_counts=True)) for x in found]
                 yield pa.array([{"score": s, "evidence": e} for s, e in results], pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))]))
 
-    return df.withColumn(into, arrow_udf(run, "score double, evidence array<long>")(F.col(text)))
+    return small_batches(df).withColumn(into, arrow_udf(run, "score double, evidence array<long>")(F.col(text)))
