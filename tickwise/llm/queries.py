@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, language_id, near_duplicates, phrase_index, token_files, toxicity
+from tickwise.llm import bpe, language_id, near_duplicates, phrase_index, token_files, top_k, toxicity
 from tickwise.llm.shared import fold, read_table
 from tickwise.session import new_run_folder
 
@@ -56,3 +56,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose 4-word shingles agree to 80 percent or more."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest products of every twentieth embedding with all others."""
+    return top_k.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
