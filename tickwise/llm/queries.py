@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, language_id, near_duplicates, phrase_index, token_files, top_k, toxicity
+from tickwise.llm import attention_model, bpe, language_id, near_duplicates, phrase_index, token_files, top_k, toxicity
 from tickwise.llm.shared import fold, read_table
 from tickwise.session import new_run_folder
 
@@ -61,3 +61,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest products of every twentieth embedding with all others."""
     return top_k.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a word-frequency baseline and the attention model, learned from four fifths of them."""
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 1, F.lit(False))
+    found = attention_model.score(read_table(spark, folder, "documents"), ~held_out, bpe.vocabulary_text())
+    return found.withColumn("held_out", held_out)
