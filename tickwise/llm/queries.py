@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import attention_model, bpe, language_id, near_duplicates, phrase_index, token_files, top_k, toxicity
+from tickwise.llm import attention_model, bpe, language_id, license_scan, near_duplicates, phrase_index, token_files, top_k, toxicity
 from tickwise.llm.shared import fold, read_table
 from tickwise.session import new_run_folder
 
@@ -68,3 +68,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 1, F.lit(False))
     found = attention_model.score(read_table(spark, folder, "documents"), ~held_out, bpe.vocabulary_text())
     return found.withColumn("held_out", held_out)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families and notices in every document."""
+    return license_scan.scan(read_table(spark, folder, "documents"))
