@@ -230,7 +230,7 @@ def _model(text: str, library: bool = False) -> WordBpe:
 
 def word_cache(text: str, library: bool = False) -> ChunkCache:
     """This worker's cache of encoded chunks for a vocabulary."""
-    return worker_cache(f"{hash(text)}-{library}", lambda: _model(text, library).chunks)
+    return worker_cache(f"{hash(text)}-{library}", lambda: _model(text, library).chunks, 4_000_000 if library else 1_500_000)
 
 
 def encode(df: DataFrame, vocabulary: str, text: str = "text", into: str = "token_ids") -> DataFrame:

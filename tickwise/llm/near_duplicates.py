@@ -139,8 +139,10 @@ def near_duplicates(df: DataFrame, *, words: int = 5, percent: int = 80, doc_id:
         "set-classes",
     )
     buckets = _buckets(classes)
-    order = F.struct(F.xxhash64("node", F.col("table") % ORDERS).alias("place"), "node")
-    shared = written(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min(order)["node"].alias("b")).where("members > 1").select("bucket", "b"), "buckets")
+    # A node's place in an order is its key with some bits turned over, so the first place gives back its node.
+    turned = F.xxhash64(F.col("table") % ORDERS)
+    first_of = buckets.groupBy("bucket", "table").agg(F.count(F.lit(1)).alias("members"), F.min(F.col("node").bitwiseXOR(turned)).alias("place"))
+    shared = written(first_of.where("members > 1").select("bucket", F.col("place").bitwiseXOR(turned).alias("b")), "buckets")
     full = written(buckets.join(shared, "bucket"), "bucket-members")
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))

@@ -98,8 +98,8 @@ class ChunkCache:
         return self.ids[expand(self.starts[codes], counts)], np.diff(bounds)
 
 
-def worker_cache(name: str, make: Callable[[], ChunkEncoder]) -> ChunkCache:
+def worker_cache(name: str, make: Callable[[], ChunkEncoder], limit: int) -> ChunkCache:
     """This worker's cache under ``name``, made at its first use."""
     if name not in _CACHES:
-        _CACHES[name] = ChunkCache(make())
+        _CACHES[name] = ChunkCache(make(), limit)
     return _CACHES[name]
