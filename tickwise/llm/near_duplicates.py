@@ -12,10 +12,12 @@ document, and a table key joins one key of either: ``HALVES`` squared tables fro
 2,700 pairs, one at 0.9 once in millions.
 
 **Links.** Equal sets are one class, and only classes go on. In each bucket every
-class is first compared with a few members picked by hash. Classes of a bucket
-that are still in different components are then compared with each other, except
-for pairs within the bucket's largest component, which have nothing left to link.
-So a group of thousands of copies costs a few comparisons for each copy.
+class is compared with a centre picked by hash, with ``ORDERS`` orders over the
+tables. While a bucket holds several components, its classes outside a new
+centre's component are compared with that centre, for ``TURNS`` rounds. The work
+so grows with the rows of the buckets, not with the square of a group. Small
+groups are compared in full; in a large one a class stays apart only if none of
+the centres it met, a dozen or more, is similar enough.
 
 Rows that share a document key stay separate documents. A null key takes part in
 no links: its component is null and it is kept. An empty table gives no rows.
@@ -39,6 +41,8 @@ HALVES = 12
 HALF_ROWS = 3
 #: Members of a bucket that its classes are first compared with: the first by each of so many orders.
 ORDERS = 3
+#: Further rounds of comparisons, each with ``ORDERS`` new centres, where a bucket still holds several components.
+TURNS = 4
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -144,22 +148,27 @@ def near_duplicates(df: DataFrame, *, words: int = 5, percent: int = 80, doc_id:
     first_of = buckets.groupBy("bucket", "table").agg(F.count(F.lit(1)).alias("members"), F.min(F.col("node").bitwiseXOR(turned)).alias("place"))
     shared = written(first_of.where("members > 1").select("bucket", F.col("place").bitwiseXOR(turned).alias("b")), "buckets")
     full = written(buckets.join(shared, "bucket"), "bucket-members")
-    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     first = written(full.where("node != b").select(*pair("node", "b")).distinct(), "first-pairs")
     links = written(_confirmed(first, df, classes, words, percent, doc_id, text), "first-links")
     label = connected_components(links)
 
-    # Buckets that still hold several components: everything outside the largest against the others.
-    parts = full.select("bucket", "node", "n").join(label, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
-    sizes = parts.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size"))
-    split = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("size", "part"))["part"].alias("largest")).where("parts > 1").select("bucket", "largest")
-    mixed = written(parts.join(split, "bucket"), "mixed-buckets")
-    outside = mixed.where("part != largest").select("bucket", F.col("node").alias("other"), F.col("n").alias("m"), F.col("part").alias("apart"))
-    rest = mixed.join(outside, "bucket").where((F.col("part") != F.col("apart")) & near).select(*pair("node", "other")).distinct()
-    rest = written(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
-    links = links.unionByName(_confirmed(rest, df, classes, words, percent, doc_id, text))
-    label = connected_components(written(links, "links"))
+    # Members outside their bucket's next centre's component are compared with that centre, in new orders.
+    tried = first
+    for turn in range(1, TURNS + 1):
+        parts = full.select("bucket", "table", "node").join(label, "node", "left").select("bucket", "table", "node", F.coalesce("component", "node").alias("part"))
+        turned = F.xxhash64(F.col("table") % ORDERS, F.lit(turn))
+        ends = parts.groupBy("bucket", "table").agg(F.min(F.col("node").bitwiseXOR(turned)).alias("place"), F.min("part").alias("least"), F.max("part").alias("most"))
+        centres = ends.where("least != most").select("bucket", F.col("place").bitwiseXOR(turned).alias("b")).join(label.toDF("b", "of"), "b", "left")
+        apart = parts.join(centres, "bucket").where((F.col("node") != F.col("b")) & (F.col("part") != F.coalesce("of", "b")))
+        pairs = written(apart.select(*pair("node", "b")).distinct().join(tried, ["a", "b"], "left_anti"), "next-pairs")
+        if pairs.isEmpty():
+            break
+        more = written(_confirmed(pairs, df, classes, words, percent, doc_id, text), "next-links")
+        tried = tried.unionByName(pairs)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            label = written(connected_components(links), "components")
 
     known = classes.join(label, "node", "left").select("key_a", "key_b", F.coalesce("component", "node").alias("component_id"))
     joined = rows.drop("halves").join(known, ["key_a", "key_b"], "left")
