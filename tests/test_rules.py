@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.functions.parsing import split_csv_fields
 from tickwise.operators import csv_trades, messages, replay, summary, text, timeseries, windows
 from tickwise.sources.streams import ENVELOPE_SCHEMA
 
@@ -124,18 +125,15 @@ def test_export_then_parse_round_trips(spark):
     assert values[2].split(",")[2] == "1000.00"
 
 
-# The example trade file: offsets in milliseconds from 2018-08-21 11:01:10 UTC.
+# Trades made up for the tests: offsets in milliseconds from 2026-01-05 09:00:00 UTC.
 EXAMPLE = [
-    (1061, "AMC", "SELL", 158.84, 216), (2066, "AGL", "BUY ", 496.53, 233),
-    (3070, "AGL", "SELL", 26.57, 181), (4072, "AMC", "BUY ", 755.46, 231),
-    (5077, "AGL", "SELL", 948.21, 540), (6082, "ANZ", "BUY ", 899.60, 647),
-    (7086, "ANZ", "SELL", 494.85, 714), (8087, "ANZ", "BUY ", 26.44, 333),
-    (9088, "AGL", "SELL", 910.43, 943),
+    (1000, "KVX", "BUY ", 10.0, 5), (2000, "QRN", "SELL", 40.0, 10), (4000, "KVX", "SELL", 20.0, 20),
+    (6000, "KVX", "BUY ", 60.0, 15), (8000, "QRN", "SELL", 80.0, 30), (11000, "KVX", "SELL", 30.0, 40),
 ]
 
 
 def example_trades(spark):
-    base = dt.datetime(2018, 8, 21, 11, 1, 10, tzinfo=UTC)
+    base = dt.datetime(2026, 1, 5, 9, tzinfo=UTC)
     rows = [("t", 0, i, s, side, p, q, base + dt.timedelta(milliseconds=ms), "x")
             for i, (ms, s, side, p, q) in enumerate(EXAMPLE)]
     schema = ("topic string, partition int, offset bigint, stockName string, tradeType string, "
@@ -147,10 +145,10 @@ def test_ten_second_windows_of_the_example(spark):
     got = {(r["start"].strftime("%H:%M:%S"), r["stockName"]): r
            for r in windows.window_stats(example_trades(spark), "10 seconds", "5 seconds").collect()}
     expected = {
-        ("11:01:05", "AGL"): (261.55, 26.57, 496.53, 2), ("11:01:05", "AMC"): (457.15, 158.84, 755.46, 2),
-        ("11:01:10", "AGL"): (595.435, 26.57, 948.21, 4), ("11:01:10", "AMC"): (457.15, 158.84, 755.46, 2),
-        ("11:01:10", "ANZ"): (473.63, 26.44, 899.60, 3), ("11:01:15", "AGL"): (929.32, 910.43, 948.21, 2),
-        ("11:01:15", "ANZ"): (473.63, 26.44, 899.60, 3),
+        ("08:59:55", "KVX"): (15.0, 10.0, 20.0, 2), ("08:59:55", "QRN"): (40.0, 40.0, 40.0, 1),
+        ("09:00:00", "KVX"): (30.0, 10.0, 60.0, 3), ("09:00:00", "QRN"): (60.0, 40.0, 80.0, 2),
+        ("09:00:05", "KVX"): (45.0, 30.0, 60.0, 2), ("09:00:05", "QRN"): (80.0, 80.0, 80.0, 1),
+        ("09:00:10", "KVX"): (30.0, 30.0, 30.0, 1),
     }
     assert set(got) == set(expected)
     for k, (mean, lo, hi, n) in expected.items():
@@ -168,10 +166,20 @@ def test_window_counts_follow_size_over_slide(spark):
 def test_trade_summary_and_screen(spark):
     s = summary.trade_summary(example_trades(spark))
     rows = {(r["stockName"], r["tradeType"]): r for r in s.collect()}
-    assert rows[("AGL", "SELL")]["maxPrice"] == 948.21
-    assert abs(rows[("AGL", "SELL")]["avgQuantity"] - (181 + 540 + 943) / 3) < 1e-12
-    screened = {(r["stockName"], r["tradeType"]) for r in summary.summary_screen(s, 900, 500).collect()}
-    assert screened == {("AGL", "SELL")}
+    assert rows[("KVX", "SELL")]["maxPrice"] == 30.0
+    assert rows[("KVX", "SELL")]["avgQuantity"] == 30.0
+    screened = {(r["stockName"], r["tradeType"]) for r in summary.summary_screen(s, 70, 10).collect()}
+    assert screened == {("QRN", "SELL")}
+
+
+def test_csv_fields_with_stray_and_many_quotes(spark):
+    # Damaged lines, made up for the test.
+    lines = ['A,BUY ,1.5,2,1700000000000,5"x', ",a,", '"' * 4001 + ",b", '"' + '""' * 3000 + '",b', '"a,""b""",c', '"a"b,c']
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").select("i", split_csv_fields(F.col("line")).alias("f")).collect()
+    got = [r.f for r in sorted(rows, key=lambda r: r.i)]
+    assert got[0] == ["A", "BUY ", "1.5", "2", "1700000000000", '5"x'] and got[1] == ["", "a", ""]
+    assert [len(f) for f in got[2:4]] == [2, 2] and got[3][0] == '"' * 3000
+    assert got[4:] == [['a,"b"', "c"], ['"a"b', "c"]]
 
 
 def test_csv_lines_quotes_headers_and_line_ends(spark):

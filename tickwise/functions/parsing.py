@@ -81,18 +81,19 @@ def nonempty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-# Splits a CSV line at commas that are outside double quotes: a comma counts
-# when an even number of quote characters follows it.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field after each comma: a whole field in double quotes, or else all up to the
+# next comma. Both parts are possessive, so a long line never needs backtracking.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def split_csv_fields(line: Column) -> Column:
     """Split a CSV line into fields; a field in double quotes loses them and may hold commas.
 
-    A doubled quote inside a quoted field stands for one quote character.
-    All fields are kept, including empty ones at the end.
+    A doubled quote inside a quoted field stands for one quote character; a quote
+    anywhere else is an ordinary character. All fields are kept, including empty
+    ones at the end.
     """
-    raw = F.split(line, _CSV_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.functions.parsing import millis_to_timestamp
 from tickwise.functions.tokens import split_tokens
 from tickwise.operators import messages, summary, windows
 from tickwise.streaming import sinks as S
@@ -302,7 +303,7 @@ def start_trade_summary(
 
 def csv_trades_with_event_time(csv_rows: DataFrame) -> DataFrame:
     """CSV trade rows with an exact event time; rows without a time are left out."""
-    return csv_rows.withColumn("event_time", F.timestamp_millis("timestamp")).where(
+    return csv_rows.withColumn("event_time", millis_to_timestamp(F.col("timestamp"))).where(
         F.col("event_time").isNotNull()
     )
 
