@@ -24,7 +24,14 @@ def _trades_from_rate(spark):
 
 
 def test_price_screen_runs_under_the_continuous_trigger(spark, tmp_path):
-    screened = messages.price_screen(_trades_from_rate(spark), 70.0)
+    trades = _trades_from_rate(spark)
+    payload = F.concat_ws(",", "stockName", "tradeType", F.col("price").cast("string"), "quantity", F.unix_millis("timestamp"), "eventTimeReadable")
+    envelopes = trades.select(
+        "topic", "partition", "offset", "timestamp",
+        F.when(F.col("offset") % 5 > 0, payload).otherwise("damaged").cast("binary").alias("value"),
+    )
+    parsed = messages.parse_messages(envelopes, continuous=True).where("reason is null").select(*messages.TRADE_COLUMNS)
+    screened = messages.price_screen(parsed, 70.0)
     q = S.start_memory(screened, "screened_continuous", trigger={"continuous": "1 second"},
                        checkpoint=str(tmp_path / "ck"))
     try:

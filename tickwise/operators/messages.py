@@ -89,26 +89,27 @@ def distinct_messages(
     return single.unionByName(repeated)
 
 
-def parse_messages(envelopes: DataFrame) -> DataFrame:
+def parse_messages(envelopes: DataFrame, *, continuous: bool = False) -> DataFrame:
     """Every envelope with its decoded payload, typed fields and first reject reason.
 
     ``reason`` is null for a message that parses. No rows are removed and no
     identity is deduplicated here. The payload is decoded and split once; the
-    typed fields and the verdict are computed from that array.
+    typed fields and the verdict are computed from that array. The continuous
+    trigger takes projections only; for it, ``continuous`` leaves the generator
+    out and gives the same rows.
     """
     payload = utf8_text(F.col("value"))
     # The decode and split sit in a one-row generator: a filter on the parsed
     # fields cannot be pushed below it and inlined, which would repeat the
     # split once per field it checks.
-    decoded = envelopes.select(
-        F.inline(F.array(F.struct(
-            *[F.col(c) for c in IDENTITY],
-            F.col("timestamp").alias("arrival_time"),
-            F.col("value").isNull().alias("_null"),
-            payload.alias("payload"),
-            split_fields_dropping_trailing_empty(payload).alias("_f"),
-        )))
+    message = F.struct(
+        *[F.col(c) for c in IDENTITY],
+        F.col("timestamp").alias("arrival_time"),
+        F.col("value").isNull().alias("_null"),
+        payload.alias("payload"),
+        split_fields_dropping_trailing_empty(payload).alias("_f"),
     )
+    decoded = envelopes.select(message.alias("m")).select("m.*") if continuous else envelopes.select(F.inline(F.array(message)))
     f = F.col("_f")
     typed = decoded.select(
         *IDENTITY, "arrival_time", "_null", "payload",

@@ -229,7 +229,7 @@ def start_continuous_price_screen(
     own checkpoint: the console every ``console_interval``, the symbol messages
     and the quarantine every ``publish_interval``.
     """
-    parsed = messages.parse_messages(envelopes)
+    parsed = messages.parse_messages(envelopes, continuous=True)
     screened = messages.price_screen(
         parsed.where(F.col("reason").isNull()).select(*messages.TRADE_COLUMNS), threshold
     )
