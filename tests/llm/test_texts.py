@@ -76,6 +76,27 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {r.doc_id: r.n_shingles for r in found}[8] == 1
 
 
+def test_large_group_of_near_copies_loses_no_link(spark):
+    pick = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(400):  # copies with zero to eight changed words: pairs on both sides of the bound
+        words = list(base)
+        for at in pick.sample(range(120), pick.randrange(9)):
+            words[at] = f"x{pick.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(w[j : j + 4]) for j in range(len(w) - 3)} for w in (t.split() for _, t in rows)]
+    part = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if part[a] != part[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((part[a], part[b]))
+                part = [low if p == high else p for p in part]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert 10 < len(set(part)) < 300
+    assert [r.component_id for r in sorted(found, key=lambda r: r.doc_id)] == part
+
+
 def test_phrases_and_proximity(spark):
     words = [f"w{i}" for i in range(30)]
     docs = spark.createDataFrame([(1, "a " + " ".join(words[:20]) + " b"), (2, " ".join(words[:12])), (3, None), (4, "say SHORT Item!"), (5, "short one item")], "doc_id long, text string")

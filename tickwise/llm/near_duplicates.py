@@ -13,11 +13,11 @@ document, and a table key joins one key of either: ``HALVES`` squared tables fro
 
 **Links.** Equal sets are one class, and only classes go on. In each bucket every
 class is compared with a centre picked by hash, with ``ORDERS`` orders over the
-tables. While a bucket holds several components, its classes outside a new
-centre's component are compared with that centre, for ``TURNS`` rounds. The work
-so grows with the rows of the buckets, not with the square of a group. Small
-groups are compared in full; in a large one a class stays apart only if none of
-the centres it met, a dozen or more, is similar enough.
+tables; that joins most of a group at one comparison a bucket row. Where a bucket
+then still holds several components, all classes outside its largest one are held
+against the others. A set's parity bits rule out most of those pairs inside the
+join: each shingle that only one of two sets has turns over one bit, so the bits in
+which they differ never outnumber such shingles. No possible link is left out.
 
 Rows that share a document key stay separate documents. A null key takes part in
 no links: its component is null and it is kept. An empty table gives no rows.
@@ -26,11 +26,13 @@ no links: its component is null and it is kept. An empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
@@ -41,8 +43,8 @@ HALVES = 12
 HALF_ROWS = 3
 #: Members of a bucket that its classes are first compared with: the first by each of so many orders.
 ORDERS = 3
-#: Further rounds of comparisons, each with ``ORDERS`` new centres, where a bucket still holds several components.
-TURNS = 4
+#: 64-bit words of parity bits for each set.
+PARITY_WORDS = 16
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -77,8 +79,17 @@ def half_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parities(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` words for each set: a bit is on if an odd number of its shingles fall on it."""
+    words = np.zeros(len(counts) * PARITY_WORDS, np.uint64)
+    place = (_mix(hashes) >> np.uint64(32)) % np.uint64(64 * PARITY_WORDS)
+    row = np.repeat(np.arange(len(counts)) * PARITY_WORDS, counts)
+    np.bitwise_xor.at(words, row + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return words.view(np.int64)
+
+
 def signatures(df: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, n_shingles, set_key, halves) of each row; the set key is equal for equal sets only."""
+    """(doc_id, n_shingles, key_a, key_b, halves, parity) of each row; both keys are equal for equal sets only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,21 +103,41 @@ def signatures(df: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
                     starts = (np.cumsum(counts) - counts)[full]
                     keys[full, 0] = np.add.reduceat(_mix(hashes), starts).view(np.int64)
                     keys[full, 1] = np.add.reduceat(_mix(hashes ^ np.uint64(977)), starts).view(np.int64)
-                wide = pa.array(np.arange(len(counts) + 1, dtype=np.int32) * 2 * HALVES)
+                rows = np.arange(len(counts) + 1, dtype=np.int32)
+                lists = [pa.ListArray.from_arrays(pa.array(rows * n), pa.array(x)) for n, x in ((2 * HALVES, halves.ravel()), (PARITY_WORDS, parities(hashes, counts)))]
                 yield pa.record_batch(
-                    [batch.column(0).slice(done, len(texts)), pa.array(counts), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.ListArray.from_arrays(wide, pa.array(halves.ravel()))],
-                    ["doc_id", "n_shingles", "key_a", "key_b", "halves"],
+                    [batch.column(0).slice(done, len(texts)), pa.array(counts), pa.array(keys[:, 0]), pa.array(keys[:, 1]), *lists],
+                    ["doc_id", "n_shingles", "key_a", "key_b", "halves", "parity"],
                 )
                 done += len(texts)
 
-    return small_batches(df).select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, n_shingles long, key_a long, key_b long, halves array<long>")
+    return small_batches(df).select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, n_shingles long, key_a long, key_b long, halves array<long>, parity array<long>")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """(bucket, table, node, n): each class in each of its tables."""
+    """(bucket, table, node): each class in each of its tables."""
     pairs = F.explode(F.sequence(F.lit(0), F.lit(HALVES * HALVES - 1))).alias("table")
     left, right = F.col("halves")[(F.col("table") / HALVES).cast("int")], F.col("halves")[F.col("table") % HALVES + HALVES]
-    return classes.select("node", "n", "halves", pairs).select(F.xxhash64("table", left, right).alias("bucket"), "table", "node", "n")
+    return classes.select("node", "halves", pairs).select(F.xxhash64("table", left, right).alias("bucket"), "table", "node")
+
+
+def _other_pairs(members: DataFrame, classes: DataFrame, label: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of one bucket but different components (``label``) that sizes and parity bits allow to be links."""
+    parts = members.select("bucket", "node").join(label, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
+    sizes = parts.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max_by("part", F.struct("size", "part")).alias("largest")).where("parts > 1").select("bucket", "largest")
+    held = written(parts.join(mixed, "bucket").join(classes.select("node", "n", "parity"), "node"), "mixed-buckets")
+    outside = held.where("part != largest").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "part", "n", "parity")))
+    turned = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)))
+    most = (100 - percent) * (F.col("n") + F.col("other_n"))
+    possible = ((100 + percent) * F.abs(F.col("n") - F.col("other_n")) <= most) & ((100 + percent) * turned <= most)
+    # Two classes outside the largest component meet twice; one of the two is enough.
+    once = (F.col("part") == F.col("largest")) | (F.col("node") < F.col("other_node"))
+    return held.join(outside, "bucket").where((F.col("part") != F.col("other_part")) & once & possible).select(*_pair("node", "other_node")).distinct()
+
+
+def _pair(a: str, b: str) -> tuple[Column, Column]:
+    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
 
 def _confirmed(pairs: DataFrame, df: DataFrame, classes: DataFrame, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
@@ -139,7 +170,7 @@ def near_duplicates(df: DataFrame, *, words: int = 5, percent: int = 80, doc_id:
     """(doc_id, n_shingles, component_id, kept): the component's smallest key, and whether the row has that key."""
     rows = written(signatures(df, words, doc_id, text), "signatures")
     classes = written(
-        rows.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("halves").alias("halves")),
+        rows.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("halves").alias("halves"), F.first("parity").alias("parity")),
         "set-classes",
     )
     buckets = _buckets(classes)
@@ -148,29 +179,13 @@ def near_duplicates(df: DataFrame, *, words: int = 5, percent: int = 80, doc_id:
     first_of = buckets.groupBy("bucket", "table").agg(F.count(F.lit(1)).alias("members"), F.min(F.col("node").bitwiseXOR(turned)).alias("place"))
     shared = written(first_of.where("members > 1").select("bucket", F.col("place").bitwiseXOR(turned).alias("b")), "buckets")
     full = written(buckets.join(shared, "bucket"), "bucket-members")
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    first = written(full.where("node != b").select(*pair("node", "b")).distinct(), "first-pairs")
+    first = written(full.where("node != b").select(*_pair("node", "b")).distinct(), "first-pairs")
     links = written(_confirmed(first, df, classes, words, percent, doc_id, text), "first-links")
-    label = connected_components(links)
-
-    # Members outside their bucket's next centre's component are compared with that centre, in new orders.
-    tried = first
-    for turn in range(1, TURNS + 1):
-        parts = full.select("bucket", "table", "node").join(label, "node", "left").select("bucket", "table", "node", F.coalesce("component", "node").alias("part"))
-        turned = F.xxhash64(F.col("table") % ORDERS, F.lit(turn))
-        ends = parts.groupBy("bucket", "table").agg(F.min(F.col("node").bitwiseXOR(turned)).alias("place"), F.min("part").alias("least"), F.max("part").alias("most"))
-        centres = ends.where("least != most").select("bucket", F.col("place").bitwiseXOR(turned).alias("b")).join(label.toDF("b", "of"), "b", "left")
-        apart = parts.join(centres, "bucket").where((F.col("node") != F.col("b")) & (F.col("part") != F.coalesce("of", "b")))
-        pairs = written(apart.select(*pair("node", "b")).distinct().join(tried, ["a", "b"], "left_anti"), "next-pairs")
-        if pairs.isEmpty():
-            break
-        more = written(_confirmed(pairs, df, classes, words, percent, doc_id, text), "next-links")
-        tried = tried.unionByName(pairs)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            label = written(connected_components(links), "components")
+    others = _other_pairs(full, classes, connected_components(links), percent).join(first, ["a", "b"], "left_anti")
+    more = _confirmed(written(others, "other-pairs"), df, classes, words, percent, doc_id, text)
+    label = connected_components(links.unionByName(more))
 
     known = classes.join(label, "node", "left").select("key_a", "key_b", F.coalesce("component", "node").alias("component_id"))
-    joined = rows.drop("halves").join(known, ["key_a", "key_b"], "left")
+    joined = rows.drop("halves", "parity").join(known, ["key_a", "key_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id"))).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
