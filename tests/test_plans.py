@@ -44,13 +44,13 @@ def test_parse_splits_each_payload_once(spark):
     assert "EvalPython" not in plan
 
 
-def test_large_input_dedup_shuffles_only_copies_before_the_window_aggregate(spark):
+def test_dedup_and_window_aggregate_use_one_exchange_each(spark):
     from pyspark.sql import functions as F
 
     t = dt.datetime(2026, 3, 2)
     rows = [(b"k", f"A,BUY ,{i}.0,1,{1772409600000 + 100 * i},x".encode(), "t", 0, i, t, 0) for i in range(20)]
     env = spark.createDataFrame(rows + rows[:3], ENVELOPE_SCHEMA)
-    source = messages.distinct_messages(env, small_input_bytes=0)
+    source = messages.distinct_messages(env)
     trades = messages.parse_messages(source).where(F.col("reason").isNull()).select(*messages.TRADE_COLUMNS)
     stats = windows.window_stats(trades, "3 seconds", "1 second")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -58,9 +58,8 @@ def test_large_input_dedup_shuffles_only_copies_before_the_window_aggregate(spar
         plan = _plan(stats)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "LeftAnti" in plan and "BroadcastExchange" in plan
+    assert "SortAggregate" not in plan and "Join" not in plan
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # One exchange for the window aggregate, one for the copied messages only.
     assert len(exchanges) == 2 and any("window" in line for line in exchanges)
     assert stats.agg(F.sum("count")).first()[0] == 3 * 20
 

@@ -379,32 +379,61 @@ def test_conform_binds_to_the_declared_record(spark):
         conform(df.drop("price"), CSV_TRADE_SCHEMA)
 
 
-def test_identity_first_dedup_matches_plain_distinct(spark):
+def test_each_message_identity_counts_once(spark):
     payloads = ["A,BUY ,1.00,1,1700000000000,x", "bad", "B,SELL,2.00,2,1700000001000,y"]
     env = envelopes(spark, payloads).unionByName(envelopes(spark, payloads[:2]))
-    forced = messages.distinct_messages(env, small_input_bytes=0)
-    assert sorted(tuple(r) for r in forced.collect()) == sorted(
-        tuple(r) for r in env.select("topic", "partition", "offset", "timestamp", "value").distinct().collect())
+    found = messages.distinct_messages(env).collect()
+    assert sorted((r["offset"], bytes(r["value"]).decode()) for r in found) == list(enumerate(payloads))
 
 
-def test_ingest_drops_a_copy_that_arrives_one_batch_later(spark, tmp_path):
+def test_ingest_drops_copies_however_many_batches_later(spark, tmp_path):
     from tickwise.sources.streams import envelope_file_stream
     from tickwise.streaming import jobs
 
     run = str(tmp_path)
     first = envelopes(spark, ["A,BUY ,1.00,1,1700000000000,x", "oops"])
     second = envelopes(spark, ["A,BUY ,1.00,1,1700000000000,x", "oops", "B,SELL,2.00,2,1700000001000,y"])
-    for i, batch in enumerate([first, second]):
+    others = [envelopes(spark, ["C,SELL,3.00,3,1700000002000,z"]).withColumn("offset", F.lit(10 + i).cast("bigint")) for i in range(4)]
+    for i, batch in enumerate([first, *others, second]):
         batch.write.parquet(f"{run}/in/b{i}")
         q = jobs.start_ingest(envelope_file_stream(spark, f"{run}/in"), f"{run}/trades", f"{run}/rejects",
                               f"{run}/ck", trigger={"availableNow": True})
         assert q.awaitTermination(300)
     trades = spark.read.parquet(f"{run}/trades").select("offset").collect()
     rejects = spark.read.parquet(f"{run}/rejects").select("offset").collect()
-    assert sorted(r[0] for r in trades) == [0, 2]
+    assert sorted(r[0] for r in trades) == [0, 2, 10, 11, 12, 13]
     assert sorted(r[0] for r in rejects) == [1]
 
 
+def test_a_replayed_ingest_batch_gives_its_rows_again(spark, tmp_path):
+    from tickwise.streaming import jobs
+
+    batch = envelopes(spark, ["A,BUY ,1.00,1,1700000000000,x", "oops"])
+    root = str(tmp_path)
+    jobs.ingest_batch(f"{root}/trades", f"{root}/rejects")(batch, 3)
+    assert jobs._unseen(batch, f"{root}/trades/_identities", 3).count() == 2
+    assert jobs._unseen(batch, f"{root}/trades/_identities", 4).count() == 0
+
+
+def test_replay_over_a_clock_change_of_the_local_zone(spark, monkeypatch):
+    import time
+
+    from tickwise.operators import replay
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        start = 1762059600  # 2 November 2025, 05:00 UTC: the hour that New York's clocks show twice follows
+        env = envelopes(spark, [f"A,BUY ,1.00,1,{(start + 3600 * i) * 1000},x" for i in range(4)])
+        env = env.withColumn("timestamp", F.timestamp_seconds(F.lit(start) + 3600 * F.col("offset")))
+        found = replay.batch_progress(env, "3 seconds", "1 second", "5 seconds")
+        rows = found.orderBy("batch_start").select(F.unix_seconds("batch_start"), "messages", "dropped", "emitted").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [tuple(r) for r in rows] == [(start, 1, 0, 0), *((start + 3600 * i, 1, 0, 3) for i in range(1, 4))]
+
+
 def test_json_messages_keep_nan_and_infinity_as_numbers(spark):
     import json
 

@@ -7,9 +7,8 @@ parse together with the first reason, and counts each message identity
 ``(topic, partition, offset)`` once, because a topic dump may hold the same
 stretch of messages twice.
 
-Parsing is a few projections of built-in expressions. Deduplication shuffles
-only the identity columns; the payloads of the (rare) copied messages are the
-only ones that move through a ``distinct``.
+Parsing is a few projections of built-in expressions, after the one exchange that
+drops the copies.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from tickwise.functions.parsing import (
     to_long,
     utf8_text,
 )
-from tickwise.plans.joins import estimated_bytes
 
 IDENTITY = ["topic", "partition", "offset"]
 
@@ -54,39 +52,14 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def distinct_messages(
-    envelopes: DataFrame, max_copied: int = 5_000_000, small_input_bytes: int = 1 << 30
-) -> DataFrame:
+def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """One row per message identity, keeping the columns the parser reads.
 
     Rows sharing an identity are copies of one message, identical in every
-    column. Copies are rare, so rather than shuffle every payload to drop them,
-    the identities that occur more than once are found first by an aggregate
-    over the identity columns alone (a few bytes per message), saved with
-    ``checkpoint()`` to the shared checkpoint folder, and broadcast once their
-    count is known to be at most ``max_copied``. Messages outside that set
-    pass through without any shuffle; only the copied ones go through a
-    ``distinct``. When the set is larger, or no checkpoint folder is
-    configured, a plain hash ``distinct`` over the envelope columns is used;
-    so it is for inputs Catalyst estimates below ``small_input_bytes``, where
-    one shuffle of everything costs less than the extra pass.
+    column, so a hash ``distinct`` over these columns counts each message once.
+    Its one exchange spreads evenly, as identities are nearly all different.
     """
-    columns = envelopes.select(*IDENTITY, "timestamp", "value")
-    spark = envelopes.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None or estimated_bytes(columns) < small_input_bytes:
-        return columns.distinct()
-    copied = (
-        envelopes.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(*IDENTITY)
-        .checkpoint(eager=True)
-    )
-    if copied.limit(max_copied + 1).count() > max_copied:
-        return columns.distinct()
-    copied = F.broadcast(copied)
-    single = columns.join(copied, IDENTITY, "left_anti")
-    repeated = columns.join(copied, IDENTITY, "left_semi").distinct()
-    return single.unionByName(repeated)
+    return envelopes.select(*IDENTITY, "timestamp", "value").distinct()
 
 
 def parse_messages(envelopes: DataFrame, *, continuous: bool = False) -> DataFrame:

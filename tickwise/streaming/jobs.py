@@ -6,13 +6,12 @@ micro-batch, parses, and publishes accepted trades and the quarantine of
 rejected messages, one folder per batch. Downstream jobs read the accepted
 trades as a file stream and keep their own state and checkpoint.
 
-Deduplicating inside the ingest batch (and against the batch before it),
-rather than with a streaming ``dropDuplicates``, keeps the state bounded: a
-copy of a message carries the same broker time and so arrives in the same or
-the next batch, whereas a streaming
-deduplication keyed on identity would hold every identity ever seen, and one
-tied to the event-time watermark would also discard late trades that still
-belong in open windows.
+The ingest stage keeps a log of the identities it has seen, in folders by hour of
+broker time. A copy carries its message's broker time, so each batch is checked
+against the hours it covers only, however many batches lie between a message and
+its copy. A streaming ``dropDuplicates`` would hold every identity ever seen in
+state, or, tied to the event-time watermark, discard late trades that still belong
+in open windows.
 
 Every job takes its checkpoint location, sinks and trigger as arguments, so the
 same code runs continuously against Kafka or as bounded ``availableNow`` runs.
@@ -22,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,32 +46,42 @@ TRADE_SCHEMA = T.StructType(
 )
 
 
-IDENTITY_SCHEMA = "topic string, partition int, offset bigint"
+IDENTITY_LOG_SCHEMA = "topic string, partition int, offset bigint, hour bigint, batch_id bigint"
 
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_batch(trades_root: str, rejects_root: str, lookback: int = 1):
+def _hour(arrival: str) -> Column:
+    """Hours since 1970 of a broker time; -1 where there is none."""
+    return F.coalesce(F.floor(F.unix_seconds(arrival) / 3600), F.lit(-1)).cast("bigint")
+
+
+def _unseen(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """One row per identity of the batch that no earlier batch has logged.
+
+    Only the hours the batch covers are read, and of them only other batches'
+    entries, so a batch replayed after a failure gives the same rows again.
+    """
+    spark = batch.sparkSession
+    hours = [r[0] for r in batch.select(_hour("timestamp")).distinct().collect()]
+    paths = [path for h in hours if S.path_exists(spark, path := f"{log}/hour={h}")]
+    fresh = messages.distinct_messages(batch)
+    if not paths:
+        return fresh
+    seen = spark.read.schema(IDENTITY_LOG_SCHEMA).option("basePath", log).parquet(*paths)
+    return fresh.join(seen.where(F.col("batch_id") < batch_id), messages.IDENTITY, "left_anti")
+
+
+def ingest_batch(trades_root: str, rejects_root: str):
     """The ``foreachBatch`` body of the ingest stage.
 
-    Besides the copies inside the batch, identities already published by the
-    previous ``lookback`` batches are dropped, so a copy that straddles a batch
-    boundary still counts once; only their identity columns are read.
+    The identity log lies in a hidden folder of ``trades_root``. A replay may log
+    a batch's identities twice, which changes nothing.
     """
+    log = f"{trades_root}/_identities"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = messages.distinct_messages(batch)
-        earlier = [
-            path
-            for b in range(max(0, batch_id - lookback), batch_id)
-            for path in (f"{trades_root}/batch_id={b}", f"{rejects_root}/batch_id={b}")
-            if S.path_exists(spark, path)
-        ]
-        if earlier:
-            seen = spark.read.schema(IDENTITY_SCHEMA).parquet(*earlier)
-            fresh = fresh.join(seen, messages.IDENTITY, "left_anti")
-        parsed = messages.parse_messages(fresh).persist()
+        parsed = messages.parse_messages(_unseen(batch, log, batch_id)).persist()
         try:
             accepted = parsed.where(F.col("reason").isNull()).select(*messages.TRADE_COLUMNS)
             rejected = parsed.where(F.col("reason").isNotNull()).select(
@@ -80,6 +89,8 @@ def ingest_batch(trades_root: str, rejects_root: str, lookback: int = 1):
             )
             S.write_batch_once(accepted, trades_root, batch_id)
             S.write_batch_once(rejected, rejects_root, batch_id)
+            logged = parsed.select(*messages.IDENTITY, _hour("arrival_time").alias("hour"), F.lit(batch_id).alias("batch_id"))
+            logged.write.mode("append").partitionBy("hour", "batch_id").parquet(log)
         finally:
             parsed.unpersist()
 
