@@ -134,6 +134,19 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert all((r.toxicity.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in scored)
 
 
+def test_copy_of_a_toxic_example_without_telling_words_is_toxic(spark):
+    pick = random.Random(4)
+    word = lambda: "".join(pick.choices("abcdefghijklmnop", k=9))
+    shared = [word() for _ in range(60)]
+    rows = [(i, " ".join([*pick.sample(shared, 20), *(word() for _ in range(5))]), None, int(i % 5 == 0)) for i in range(100)]
+    frame = spark.createDataFrame([*rows, *((1000 + i, text, None, None) for i, text, _, _ in rows)], ROWS)
+    index = toxicity.train(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    scored = {r.doc_id: r.toxicity for r in toxicity.score(frame.where("doc_id >= 1000"), index).collect()}
+    assert all(scored[1000 + i].evidence[0] == i for i, *_ in rows)
+    assert all(scored[1000 + i].score > index.share for i, _, _, toxic in rows if toxic)
+    assert max(scored[1000 + i].score for i, _, _, toxic in rows if not toxic) < min(scored[1000 + i].score for i, _, _, toxic in rows if toxic)
+
+
 def test_licence_notices(spark):
     docs = spark.createDataFrame([(1, "kalo mika\nReleased under the MIT License."), (2, None), (3, "lomi kalo mila"), (3, "All rights reserved.")], "doc_id long, text string")
     rows = license_scan.scan(docs).collect()

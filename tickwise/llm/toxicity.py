@@ -1,27 +1,26 @@
-"""Toxicity by nearest labelled examples: exact TF-IDF cosine over a block-max inverted index.
+"""Toxicity by nearest labelled examples: exact TF-IDF cosine over an inverted index.
 
 **Examples.** Up to ``EXAMPLES`` labelled documents of either label, picked by a
 hash of their key; copies of an example count once. A text's terms are its words
-and their beginnings, so that inflected forms meet. Terms whose share of toxic
-examples could be chance (a binomial bound over the whole vocabulary) carry no
-evidence and are left out of the vectors.
+and their beginnings, so that inflected forms meet. Every term of an example is in
+its vector. The more a term's share of toxic examples differs from that of all
+examples, in either direction, the more it weighs.
 
-**Search.** The index keeps, for each term and block of examples, the largest
-weight. A text's blocks are scored in order of their upper bounds until no block
-can hold a nearer example, so the ``NEIGHBOURS`` nearest are exact.
+**Search.** The cosine with every example is worked out in full: common terms as a
+matrix product, all others from their posting lists. So the ``NEIGHBOURS`` nearest
+are exact.
 
-**Score.** Neighbours vote with their cosine as weight. The share of toxic votes
-is calibrated on the examples themselves, each scored without itself; texts
-without any evidence get the share of toxic examples among texts like them.
+**Score.** Neighbours vote, and the closer one is, the more its vote counts; a copy
+of the text outvotes all that merely resemble it. The share of toxic votes is
+calibrated on the examples themselves, each scored without itself.
 
-A null or empty text has no evidence. An empty table gives no rows; without
+A text without a known term, such as an empty or null one, gets the share of toxic labels. An empty table gives no rows; without
 examples of both labels every text scores the share of toxic labels (0 if none).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +30,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tickwise.llm.shared import slices, small_batches, written
-from tickwise.llm.subwords import words_of
+from tickwise.llm.subwords import expand, words_of
 
 EXAMPLES = 3000
 NEIGHBOURS = 15
-BLOCK = 64
+#: Terms in at least one in ``COMMON`` examples are multiplied as a matrix.
+COMMON = 20
+#: Products that are held at once, apart from those of one text.
+PRODUCTS = 2_000_000
 BINS = 5
 #: Texts that score this much or more count as toxic.
 THRESHOLD = 0.7
@@ -73,121 +75,126 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     return written(found.withColumn("few", few).dropDuplicates(["label", "few"]).drop("few"), "labelled-examples")
 
 
-class Example(NamedTuple):
-    doc_id: int
-    label: int
-    terms: list[str]
-    counts: list[int]
-
-
 class ExampleIndex:
-    """The examples' TF-IDF vectors as posting lists in blocks."""
+    """The examples' TF-IDF vectors as one posting list for each term."""
 
-    def __init__(self, rows: list, support: dict[str, int], share: float):
-        """``rows``: examples (doc_id, label, terms, counts) with terms of ``support``, their numbers of examples."""
+    def __init__(self, examples: pa.Table, share: float):
+        """``examples``: (doc_id, label, terms, counts), each term once in its row; ``share``: that of toxic labels."""
         self.share = share
-        self.ids = np.array([r.doc_id for r in rows], np.int64)
-        self.labels = np.array([r.label for r in rows], float)
-        n = len(rows)
-        self.terms = sorted(support)
-        code = {t: i for i, t in enumerate(self.terms)}
-        self.idf = np.log(n / np.array([support[t] for t in self.terms], float)) + 1 if self.terms else np.zeros(0)
-        blocks = (n + BLOCK - 1) // BLOCK
-        self.weights = np.zeros((blocks, len(self.terms), BLOCK), np.float32)
-        for i, row in enumerate(rows):
-            own = [(code[t], c) for t, c in zip(row.terms, row.counts)]
-            if own:
-                at, tf = map(np.array, zip(*own))
-                self.weights[i // BLOCK, at, i % BLOCK] = self.vector(at, tf)
-        self.most = self.weights.max(axis=2) if n else np.zeros((0, len(self.terms)), np.float32)
-        self._calibrate()
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        self.ids, self.labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy().astype(float)
+        sizes = pc.list_value_length(examples["terms"]).to_numpy()
+        coded = pc.list_flatten(examples["terms"]).combine_chunks().cast(pa.large_string()).dictionary_encode()
+        counts = pc.list_flatten(examples["counts"]).to_numpy()
+        self.terms, code = coded.dictionary, coded.indices.to_numpy()
+        owner, n = np.repeat(np.arange(len(sizes)), sizes), max(len(sizes), 1)
+        self.support = np.bincount(code, minlength=len(self.terms))
+        base, rate = self.labels.sum() / n, np.bincount(code, self.labels[owner], len(self.terms)) / self.support
+        part = lambda p, q: p * np.log(np.where(p > 0, p, 1) / (q or 1))
+        self.idf = (np.log(n / self.support) + 1) * (1 + self.support * (part(rate, base) + part(1 - rate, 1 - base)))
+        order = np.argsort(code, kind="stable")
+        self.owner, self.weights = owner[order].astype(np.int32), self._unit(owner, code, counts, n)[order].astype(np.float32)
+        self.starts = np.cumsum(self.support) - self.support
+        self.prepare()
+        self._calibrate(owner, code, counts)
+        del self.matrix  # each worker makes its own
+
+    def prepare(self) -> None:
+        """The weights of common terms as a matrix, made once per worker."""
+        common = np.flatnonzero(self.support * COMMON >= len(self.ids))
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(self.ids)), np.float32)
+        at = expand(self.starts[common], self.support[common])
+        self.matrix[np.repeat(np.arange(len(common)), self.support[common]), self.owner[at]] = self.weights[at]
+
+    def _unit(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+        """Each term's weight in its text's vector of length 1."""
         weight = (1 + np.log(counts)) * self.idf[terms]
-        return weight / np.sqrt((weight**2).sum())
-
-    def nearest(self, terms: np.ndarray, vector: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """(example numbers, cosines) of the nearest examples, nearest first; ties go to the first example."""
-        bounds = self.most[:, terms] @ vector
-        found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(found) == NEIGHBOURS and bounds[block] < cosine[-1] - 1e-6:
-                break
-            scores = vector @ self.weights[block, terms]
-            if without // BLOCK == block:
-                scores[without % BLOCK] = 0
-            own = np.flatnonzero(scores > 0)
-            found, cosine = np.concatenate([found, own + block * BLOCK]), np.concatenate([cosine, scores[own]])
-            order = np.lexsort((found, -cosine))[:NEIGHBOURS]
-            found, cosine = found[order], cosine[order]
-        return found, cosine
-
-    def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
-        return float((self.labels[found] * cosine).sum() / cosine.sum())
-
-    def _calibrate(self) -> None:
+        return weight / np.sqrt(np.bincount(owner, weight**2, texts))[owner]
+
+    def _cosines(self, owner: np.ndarray, terms: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+        n, row = len(self.ids), self.row[terms]
+        common, rare = row >= 0, row < 0
+        vectors = np.zeros((texts, len(self.matrix)), np.float32)
+        vectors[owner[common], row[common]] = weight[common]
+        sizes = self.support[terms[rare]]
+        at = expand(self.starts[terms[rare]], sizes)
+        others = np.bincount(np.repeat(owner[rare] * n, sizes) + self.owner[at], np.repeat(weight[rare], sizes) * self.weights[at], texts * n)
+        return vectors @ self.matrix + others.reshape(texts, n)
+
+    def nearest(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int, but: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(example numbers, cosines) of each text's nearest examples, nearest first; ties go to the first example.
+
+        ``owner`` numbers the text of each term, in ascending order; ``but`` is one example for each text to leave out.
+        """
+        n, weight = len(self.ids), self._unit(owner, terms, counts, texts)
+        most = min(NEIGHBOURS, n)
+        keys = np.zeros((texts, most), np.int64)
+        work = np.cumsum(np.bincount(owner, np.where(self.row[terms] < 0, self.support[terms], 0), texts) + n) // PRODUCTS
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(work)) + 1, [texts]])
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            own = slice(*np.searchsorted(owner, [a, b]))
+            cosines = self._cosines(owner[own] - a, terms[own], weight[own], b - a)
+            if but is not None:
+                cosines[np.arange(b - a), but[a:b]] = 0
+            # One number orders by cosine, then by example.
+            key = np.arange(n) - np.rint(cosines * 1e6).astype(np.int64) * n
+            keys[a:b] = np.sort(np.partition(key, most - 1, axis=1)[:, :most], axis=1)
+        return keys % n, np.minimum(-(keys // n) / 1e6, 1.0)
+
+    def votes(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The share of toxic votes for each text; NaN where no example shares a term."""
+        weight = cosines / (1.01 - cosines)
+        total = weight.sum(axis=1)
+        return np.where(total > 0, (self.labels[found] * weight).sum(axis=1) / np.where(total > 0, total, 1), np.nan)
+
+    def _calibrate(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> None:
         """Rates of toxic labels by vote, weighted to the labels' true shares; they never fall as the vote rises."""
-        toxic, clean = np.zeros(BINS + 1), np.zeros(BINS + 1)
-        base = self.labels.mean() if len(self.labels) else 0.0
-        for i in range(len(self.ids)):
-            column = self.weights[i // BLOCK, :, i % BLOCK]
-            terms = np.flatnonzero(column)
-            found, cosine = self.nearest(terms, column[terms], without=i) if len(terms) else (terms, terms)
-            place = 1 + min(int(self.vote(found, cosine) * BINS), BINS - 1) if len(found) else 0
-            if self.labels[i]:
-                toxic[place] += self.share / base
-            else:
-                clean[place] += (1 - self.share) / (1 - base)
-        middle = np.concatenate([[self.share], (np.arange(BINS) + 0.5) / BINS])
-        rates = (toxic + middle) / (toxic + clean + 1)
-        self.rates = np.concatenate([rates[:1], np.maximum.accumulate(rates[1:])])
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """A text's score and the keys of its three nearest examples, given its known terms."""
-        found, cosine = self.nearest(terms, self.vector(terms, counts)) if len(terms) else (terms, terms)
-        if not len(found):
-            return float(self.rates[0]), []
-        place = self.vote(found, cosine) * BINS - 0.5
-        return float(np.interp(place, np.arange(BINS), self.rates[1:])), self.ids[found[:3]].tolist()
-
-
-def telling_terms(examples: DataFrame, n: int, toxic: int) -> DataFrame:
-    """(term, support): terms with more toxic examples than chance gives any term of the vocabulary."""
-    found = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("support"), F.sum("label").alias("toxic"))
-    found = written(found, "term-support")
-    base, rate = F.lit(toxic / max(n, 1)), F.col("toxic") / F.col("support")
-    part = lambda p, q: F.when(p > 0, p * F.log(p / q)).otherwise(0.0)
-    exponent = F.col("support") * (part(rate, base) + part(1 - rate, 1 - base))
-    return found.where((rate > base) & (exponent > float(np.log(10 * max(found.count(), 1))))).select("term", "support")
+        self.rates = np.full(BINS, self.share)
+        if len(np.unique(self.labels)) < 2:
+            return
+        met = self.support[terms] > 1  # the others are unknown without the example itself
+        n, base = len(self.ids), self.labels.mean()
+        votes = self.votes(*self.nearest(owner[met], terms[met], counts[met], n, but=np.arange(n)))
+        weight = np.where(self.labels > 0, self.share / base, (1 - self.share) / (1 - base))
+        real = ~np.isnan(votes)
+        place = np.minimum(votes[real] * BINS, BINS - 1).astype(int)
+        toxic, all_ = np.bincount(place, (weight * self.labels)[real], BINS), np.bincount(place, weight[real], BINS)
+        self.rates = np.maximum.accumulate((toxic + (np.arange(BINS) + 0.5) / BINS) / (all_ + 1))
+
+    def score(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int) -> tuple[np.ndarray, list[list[int]]]:
+        """The texts' scores and the keys of the three nearest examples of each, given their known terms."""
+        if not len(self.ids):
+            return np.full(texts, self.share), [[]] * texts
+        found, cosines = self.nearest(owner, terms, counts, texts)
+        votes = self.votes(found, cosines)
+        scores = np.where(np.isnan(votes), self.share, np.interp(votes * BINS - 0.5, np.arange(BINS), self.rates))
+        return scores, [self.ids[x[c > 0]].tolist() for x, c in zip(found[:, :3], cosines[:, :3])]
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES) -> ExampleIndex:
     """The index of the labelled rows of ``labels`` (doc_id and ``label``) with their texts in ``docs``."""
     share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0] or 0.0
-    examples = labelled_examples(docs, labels, label, most)
-    n, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    telling = telling_terms(examples, n, toxic)
-    support = {r.term: r.support for r in telling.collect()}
-    held = examples.select("doc_id", "label", F.explode(F.arrays_zip("terms", "counts")).alias("own")).select("doc_id", "label", F.col("own.terms").alias("term"), F.col("own.counts").alias("n"))
-    own = held.join(telling, "term").groupBy("doc_id", "label").agg(F.collect_list("term").alias("terms"), F.collect_list("n").alias("counts"))
-    rows = examples.select("doc_id", "label").join(own, ["doc_id", "label"], "left").orderBy("doc_id", "label")
-    vectors = [Example(r.doc_id, r.label, r.terms or [], r.counts or []) for r in rows.collect()]
-    return ExampleIndex(vectors, support, share)
+    examples = labelled_examples(docs, labels, label, most).toArrow()  # at most 2 * most rows
+    return ExampleIndex(examples.sort_by([("doc_id", "ascending"), ("label", "ascending")]), share)
 
 
 def score(df: DataFrame, index: ExampleIndex, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``df`` with a struct column: ``score`` from 0 to 1 and ``evidence``, the keys of the nearest examples."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = pa.array(index.terms, pa.large_string())
+        index.prepare()
         for batch in batches:
             for texts in slices(batch):
                 coded, ends = words_of(texts, NON_WORD)
-                known = np.array([pc.index_in(x, value_set=vocabulary).fill_null(-1).to_numpy(zero_copy_only=False) for x in features(coded.dictionary)])
-                telling = np.flatnonzero((known >= 0).any(axis=0)[coded.indices.to_numpy()])
-                found = np.split(telling, np.searchsorted(telling, ends[1:-1])) if len(texts) else []
-                found = [x[x >= 0] for x in (known[:, coded.indices.to_numpy()[at]].ravel() for at in found)]
-                results = [index.score(*np.unique(x, return_counts=True)) for x in found]
-                yield pa.array([{"score": s, "evidence": e} for s, e in results], pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))]))
+                n_words, n_terms = max(len(coded.dictionary), 1), max(len(index.terms), 1)
+                known = pc.index_in(pa.concat_arrays(features(coded.dictionary)), value_set=index.terms).fill_null(-1).to_numpy(zero_copy_only=False)
+                own, n = np.unique(np.repeat(np.arange(len(texts)), np.diff(ends)) * n_words + coded.indices.to_numpy(), return_counts=True)
+                terms = known.reshape(-1, len(coded.dictionary))[:, own % n_words]
+                held = terms >= 0
+                pairs, at = np.unique((own // n_words * n_terms + terms)[held], return_inverse=True)
+                counts = np.bincount(at, np.broadcast_to(n, terms.shape)[held], len(pairs))
+                scores, evidence = index.score(pairs // n_terms, pairs % n_terms, counts, len(texts))
+                yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
     return small_batches(df).withColumn(into, arrow_udf(run, "score double, evidence array<long>")(F.col(text)))
