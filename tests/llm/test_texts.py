@@ -147,6 +147,14 @@ def test_copy_of_a_toxic_example_without_telling_words_is_toxic(spark):
     assert max(scored[1000 + i].score for i, _, _, toxic in rows if not toxic) < min(scored[1000 + i].score for i, _, _, toxic in rows if toxic)
 
 
+def test_only_copies_of_an_example_are_left_out(spark):
+    shared = " ".join(f"{a}{b}" for a in NAMES for b in range(20))
+    rows = [(i, f"{shared} own{i}", None, 0) for i in range(10)]
+    frame = spark.createDataFrame([*rows, (10, shared + " own3", None, 0), (11, shared + " own3 own3", None, 0)], ROWS)
+    found = toxicity.labelled_examples(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    assert found.count() == 11
+
+
 def test_licence_notices(spark):
     docs = spark.createDataFrame([(1, "kalo mika\nReleased under the MIT License."), (2, None), (3, "lomi kalo mila"), (3, "All rights reserved.")], "doc_id long, text string")
     rows = license_scan.scan(docs).collect()

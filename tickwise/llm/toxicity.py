@@ -71,8 +71,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
 
     rows = small_batches(docs).select(F.col("doc_id").cast("long"), "text").join(picked, "doc_id")
     found = rows.mapInArrow(terms, "doc_id long, label int, terms array<string>, counts array<int>")
-    few = F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 3)
-    return written(found.withColumn("few", few).dropDuplicates(["label", "few"]).drop("few"), "labelled-examples")
+    whole = F.sha2(F.to_json(F.array_sort(F.arrays_zip("terms", "counts"))), 256)
+    return written(found.withColumn("whole", whole).dropDuplicates(["label", "whole"]).drop("whole"), "labelled-examples")
 
 
 class ExampleIndex:
