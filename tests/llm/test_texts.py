@@ -121,6 +121,22 @@ def test_scores_follow_the_word_counts(spark, vocabulary, texts):
         assert r.base_score == pytest.approx(want) and r.score < 0
 
 
+def context_gain(spark, before: str) -> float:
+    """How much more likely (log10) a word is among words it was learned with than among others; training texts start with ``before``."""
+    pick = random.Random(6)
+    one, other = ["red", "blue", "green"], ["run", "walk", "stand"]
+    make = lambda n, *words: " ".join(pick.choice(words[i % len(words)]) for i in range(n))
+    rows = [(i, before + make(2000, (one, other)[i % 2])) for i in range(30)]
+    rows += [(100, make(300, one)), (101, make(300, other)), (102, make(600, one, other))]
+    found = attention_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100, bpe.vocabulary_text())
+    score = {r.doc_id: r.score for r in found.where("doc_id >= 100").collect()}
+    return (score[100] + score[101] - score[102]) / 600
+
+
+def test_known_words_are_scored_by_their_context(spark, vocabulary):
+    assert context_gain(spark, "") > 0.3
+
+
 def test_language_and_toxicity_on_held_out_texts(spark):
     pick = random.Random(9)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ber"]}
