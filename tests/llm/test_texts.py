@@ -137,6 +137,10 @@ def test_known_words_are_scored_by_their_context(spark, vocabulary):
     assert context_gain(spark, "") > 0.3
 
 
+def test_late_parts_of_long_texts_are_learned(spark, vocabulary):
+    assert context_gain(spark, "old house " * 900) > 0.3
+
+
 def test_language_and_toxicity_on_held_out_texts(spark):
     pick = random.Random(9)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ber"]}
