@@ -34,3 +34,9 @@ def test_entries_count_only_while_in_force(spark):
     rows = {r.page_id: r for r in judge(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), events).collect()}
     assert {k: r.blocked for k, r in rows.items()} == {1: False, 2: True, 3: False, 4: True, 5: False, 6: False}
     assert [m.list for m in rows[4].matches] == ["adult", "spam"]
+
+
+def test_vectors_with_negative_ids_are_found(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(-5, 6)]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == -5, 3, scale=1.0).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(-5, 1, -4, 21), (-5, 2, -3, 16), (-5, 3, -2, 11)]

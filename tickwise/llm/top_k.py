@@ -36,6 +36,8 @@ COORDINATE_FROM = 0.8
 COORDINATES = 3
 #: Groups of buckets that search side by side for each block of queries.
 SPREAD = 4
+#: The score of a place that no vector has taken yet.
+EMPTY = np.iinfo(np.int64).min
 
 
 def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
@@ -103,7 +105,7 @@ def top_k(df: DataFrame, is_query: Column, k: int = 20, *, scale: float = 64.0,
 
         def result() -> pa.RecordBatch:
             ids, scores, own = best
-            at = np.nonzero(own >= 0)
+            at = np.nonzero(scores > EMPTY)
             return pa.record_batch([pa.array(ids[at[0]]), pa.array(own[at]), pa.array(scores[at])], ["query_id", "vec_id", "score"])
 
         for batch in batches:
@@ -115,11 +117,11 @@ def top_k(df: DataFrame, is_query: Column, k: int = 20, *, scale: float = 64.0,
                         yield result()
                     block, asked = batch.column("block")[i].as_py(), get("q").reshape(-1, dim)
                     ids, lengths = get("query_ids"), np.sqrt((asked**2).sum(axis=1))
-                    best = ids, np.full((len(ids), k), np.iinfo(np.int64).min), np.full((len(ids), k), -1, np.int64)
+                    best = ids, np.full((len(ids), k), EMPTY), np.zeros((len(ids), k), np.int64)
                 _, scores, own = best
                 bucket = Bucket(get("ids"), get("v").reshape(-1, dim))
                 exact = bucket.longest * lengths.max(initial=0) < 2**53
-                worst = np.where(own[:, -1] >= 0, scores[:, -1], -1)
+                worst = np.where(scores[:, -1] > EMPTY, scores[:, -1], -1)
                 open_ = [(j, c) for j in range(len(ids)) if (c := bucket.candidates(asked[j], lengths[j], worst[j])) is not None]
                 wide = [j for j, c in open_ if isinstance(c, slice)]
                 longest = max([c.indices(len(bucket.ids))[1] for _, c in open_ if isinstance(c, slice)], default=0)
@@ -130,7 +132,7 @@ def top_k(df: DataFrame, is_query: Column, k: int = 20, *, scale: float = 64.0,
                     ok = (score >= scores[j, -1]) & (others != ids[j])
                     if ok.any():
                         both, of = np.concatenate([scores[j], score[ok]]), np.concatenate([own[j], others[ok]])
-                        order = np.lexsort((of, -both, of < 0))[:k]
+                        order = np.lexsort((of, -both, both == EMPTY))[:k]
                         scores[j], own[j] = both[order], of[order]
         if best:
             yield result()
