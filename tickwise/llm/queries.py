@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import attention_model, bpe, language_id, license_scan, near_duplicates, phrase_index, token_files, top_k, toxicity
+from tickwise.llm import (
+    attention_model, bpe, filter_audit, language_id, license_scan, line_dedup, near_duplicates, phrase_index, source_audit, token_files, top_k, toxicity,
+)
 from tickwise.llm.shared import fold, read_table
 from tickwise.session import new_run_folder
 
@@ -73,3 +75,19 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families and notices in every document."""
     return license_scan.scan(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each language, under every order and at every step."""
+    return filter_audit.audit(filter_audit.mask_counts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds: lines before, lines dropped, digest of the rest."""
+    done = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return done.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their frequent terms, and the terms that mark each source."""
+    return source_audit.divergence(read_table(spark, folder, "documents"))
