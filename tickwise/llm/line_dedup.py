@@ -204,7 +204,9 @@ def drop_repeated_lines(docs: DataFrame, into: str = "lines") -> DataFrame:
     """
     drops = lines_to_drop(suspected_repeats(docs.select(F.col("doc_id").cast("long"), "text")))
     keys = [F.col(f"d.{c}") == F.col(f"x.{c}") for c in ("id", "tie")]
-    rows = docs.select(F.struct(*(c for c in docs.columns if c != into)).alias("row"), F.col("doc_id").cast("long"), "text").select("row", *_keys(), "text")
+    others = [c for c in docs.columns if c not in (into, "text")]
+    rows = docs.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long"), "text").select("row", *_keys(), "text")
     joined = small_batches(rows.alias("d").join(drops.alias("x"), keys, "left"))
     without = arrow_udf(_without, "text string, n_lines long, n_dropped long")
-    return joined.select("row.*", without("d.text", "x.dropped").alias(into))
+    whole = [F.col("d.text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != into]
+    return joined.select(*whole, without("d.text", "x.dropped").alias(into))
