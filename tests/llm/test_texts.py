@@ -51,6 +51,7 @@ def test_token_files_round_trip(spark, vocabulary, texts, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
+    texts = [*texts, (23, "x\x1cy a\x07b"), (24, "a\u1c89b \ua7cbc")]
     frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
     token_files.write_token_files(frame, str(tmp_path / "tokens"), vocabulary, end_id=2)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r.start)
@@ -104,6 +105,9 @@ def test_phrases_and_proximity(spark):
     rows = {r.doc_id: r for r in phrase_index.contamination(docs, items).collect()}
     assert (rows[1].n_words, rows[1].n_hit, rows[1]["items"]) == (22, 20, ["7"])
     assert (rows[2].n_hit, rows[3].n_words, rows[4].n_hit, rows[5].n_hit) == (0, 0, 2, 0)
+    keyless = items.unionByName(spark.createDataFrame([(None, "w1 w2"), (13, "w3 w4")], items.schema))
+    rows = {r.doc_id: r for r in phrase_index.contamination(docs.where("doc_id = 2"), keyless).collect()}
+    assert (rows[2].n_hit, rows[2]["items"]) == (4, ["13"])
     near = phrase_index.near(phrase_index.build_index(docs), items, 2).where("item = '10'").collect()
     assert len(near) == 2
 
@@ -167,6 +171,33 @@ def test_copy_of_a_toxic_example_without_telling_words_is_toxic(spark):
     assert max(scored[1000 + i].score for i, _, _, toxic in rows if not toxic) < min(scored[1000 + i].score for i, _, _, toxic in rows if toxic)
 
 
+def test_nearest_examples_equal_all_cosines():
+    import pyarrow as pa
+
+    rng = np.random.default_rng(3)
+    n, texts, terms = 1500, 60, 400
+    # Kinds of texts with their own words, and some words that all kinds share.
+    make = lambda kind: np.unique(np.concatenate([rng.integers(0, 40, 12), 40 + kind * 90 + np.minimum(rng.exponential(20, 30), 89).astype(int)]))
+    weight_of = rng.uniform(1, 4, terms).astype(np.float32)
+    rows = [make(i * 4 // n) for i in range(n)]
+    rows[700] = rows[20]  # a tie
+    sizes = np.array([len(r) for r in rows])
+    owner, codes = np.repeat(np.arange(n), sizes), np.concatenate(rows)
+    weights = toxicity.unit(owner, codes, np.ones(len(codes)), n, weight_of)
+    ids = rng.permutation(n)
+    index = toxicity.ExampleIndex(pa.array([str(i) for i in range(terms)]), weight_of, ids, np.zeros(n), sizes, codes, weights)
+    asked = [rows[20], *(make(i % 4) for i in range(texts - 1))]
+    own, terms_of = np.repeat(np.arange(texts), [len(a) for a in asked]), np.concatenate(asked)
+    dense = lambda at, code, w, rows: np.bincount(at * terms + code, w, rows * terms).reshape(rows, terms)
+    every = dense(own, terms_of, toxicity.unit(own, terms_of, np.ones(len(own)), texts, weight_of), texts) @ dense(owner, codes, weights, n).T
+    but = np.arange(texts)
+    for leave, want in ((None, every), (but, np.where(np.arange(n) == but[:, None], 0, every))):
+        found, cosines = index.nearest(own, terms_of, np.ones(len(own)), texts, leave)
+        assert np.allclose(cosines, -np.sort(-want, axis=1)[:, : toxicity.NEIGHBOURS], atol=1e-5)
+        assert np.allclose(np.take_along_axis(want, found, axis=1), cosines, atol=1e-5)
+    assert sorted(ids[index.nearest(own, terms_of, np.ones(len(own)), texts)[0][0, :2]].tolist()) == sorted([ids[20], ids[700]])
+
+
 def test_only_copies_of_an_example_are_left_out(spark):
     shared = " ".join(f"{a}{b}" for a in NAMES for b in range(20))
     rows = [(i, f"{shared} own{i}", None, 0) for i in range(10)]

@@ -40,3 +40,13 @@ def test_vectors_with_negative_ids_are_found(spark):
     rows = [(i, [float(i), 1.0]) for i in range(-5, 6)]
     found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == -5, 3, scale=1.0).collect()
     assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(-5, 1, -4, 21), (-5, 2, -3, 16), (-5, 3, -2, 11)]
+
+
+def test_vectors_without_components_and_empty_tables(spark):
+    schema = "vec_id long, embedding array<double>"
+    rows = [(1, []), (2, []), (3, [1.0]), (4, [2.0])]
+    found = top_k(spark.createDataFrame(rows, schema), F.col("vec_id") % 2 == 1, 3, scale=1.0).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(1, 1, 2, 0), (3, 1, 4, 2)]
+    assert top_k(spark.createDataFrame([], schema), F.lit(True)).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, fetched_at timestamp")
+    assert judge(pages, spark.createDataFrame([], "list string, entry string, action string, at timestamp")).count() == 0

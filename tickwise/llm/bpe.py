@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from tickwise.llm.shared import slices, small_batches
 from tickwise.llm.subwords import ChunkCache, expand, worker_cache
@@ -143,7 +143,9 @@ class WordBpe:
         self.words = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         alphabet = self.alphabet = byte_alphabet()
-        self.model = Tokenizer.from_str(text).model if library else None
+        tokenizer = Tokenizer.from_str(text)
+        self.normalizer, self.split = tokenizer.normalizer, Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
+        self.model = tokenizer.model if library else None
         self.inner = np.array([vocab[c] for c in alphabet], np.int32)
         self.last = np.array([vocab[c + end] for c in alphabet], np.int32)
         pairs = [x if isinstance(x, list) else x.split(" ") for x in model["merges"]]
@@ -153,8 +155,10 @@ class WordBpe:
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
 
     def _words(self, chunk: str) -> list[str]:
-        text = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-        return self.words.findall(text.lower())
+        if chunk.isascii() and chunk.isprintable():
+            return self.words.findall(chunk.lower())
+        # The library has its own tables of letters, marks and white space.
+        return [word for word, _ in self.split.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
 
     def chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each chunk between spaces, as ``subwords.ChunkEncoder`` asks."""
@@ -178,7 +182,7 @@ class WordBpe:
     def _library_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         shown, special, merge = self.alphabet, self.special, self.model.tokenize
         found = [
-            [special[w]] if w in special else [x.id for x in merge(w if w.isascii() else "".join(shown[b] for b in w.encode("utf-8")))]
+            [special[w]] if w in special else [x.id for x in merge(w if w.isascii() and w.isprintable() else "".join(shown[b] for b in w.encode("utf-8")))]
             for w in words
         ]
         counts = np.fromiter(map(len, found), np.int64, len(found))

@@ -14,6 +14,7 @@ within a distance of its rarest word.
 
 Words are lower-cased (A-Z) runs of letters, digits and anything outside ASCII.
 Null and empty texts have no words, and an item without words matches nothing.
+Words of an item without an id are hit, but only items with one are listed.
 Rows that share a document key stay separate documents. An empty table gives no rows.
 """
 
@@ -145,7 +146,8 @@ def _search(index: DataFrame, items: DataFrame, item_id: str, text: str, window:
 
     sized = items.select(F.col(item_id).cast("string").alias("item"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     parts = int((sized.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE_CHARS) + 1
-    queries = sized.groupBy(F.pmod(F.xxhash64("item"), F.lit(parts)).cast("int").alias("part")).agg(F.collect_list("item").alias("item_ids"), F.collect_list("text").alias("texts"))
+    queries = sized.groupBy(F.pmod(F.xxhash64("item"), F.lit(parts)).cast("int").alias("part")).agg(F.collect_list(F.struct("item", "text")).alias("items"))
+    queries = queries.select("part", F.col("items.item").alias("item_ids"), F.col("items.text").alias("texts"))
     queries = F.broadcast(queries) if parts <= 16 else queries  # each part holds about SLICE_CHARS characters
     pairs = index.drop("doc_ids").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(queries, "part")
     return pairs.mapInArrow(run, "block long, doc long, item string, begin long, end long")

@@ -17,6 +17,7 @@ Components become ``floor(scale * x)``. A vector that is null, or holds a null o
 non-finite component, takes no part; vectors of other sizes than the query's have
 no product with it. A row with a null id takes no part either. Rows sharing an id
 are separate candidates, but never for their own id, for which the smallest asks.
+Vectors without components have a product of 0 with one another. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -115,11 +116,12 @@ def top_k(df: DataFrame, is_query: Column, k: int = 20, *, scale: float = 64.0,
                 if block != batch.column("block")[i].as_py():
                     if best:
                         yield result()
-                    block, asked = batch.column("block")[i].as_py(), get("q").reshape(-1, dim)
-                    ids, lengths = get("query_ids"), np.sqrt((asked**2).sum(axis=1))
+                    block, ids = batch.column("block")[i].as_py(), get("query_ids")
+                    asked = get("q").reshape(len(ids), dim)
+                    lengths = np.sqrt((asked**2).sum(axis=1))
                     best = ids, np.full((len(ids), k), EMPTY), np.zeros((len(ids), k), np.int64)
                 _, scores, own = best
-                bucket = Bucket(get("ids"), get("v").reshape(-1, dim))
+                bucket = Bucket(get("ids"), get("v").reshape(len(get("ids")), dim))
                 exact = bucket.longest * lengths.max(initial=0) < 2**53
                 worst = np.where(scores[:, -1] > EMPTY, scores[:, -1], -1)
                 open_ = [(j, c) for j in range(len(ids)) if (c := bucket.candidates(asked[j], lengths[j], worst[j])) is not None]

@@ -1,21 +1,26 @@
-"""Toxicity by nearest labelled examples: exact TF-IDF cosine over an inverted index.
+"""Toxicity by nearest labelled examples: exact TF-IDF cosine over a block-max index.
 
 **Examples.** Up to ``EXAMPLES`` labelled documents of either label, picked by a
 hash of their key; copies of an example count once. A text's terms are its words
 and their beginnings, so that inflected forms meet. Every term of an example is in
-its vector. The more a term's share of toxic examples differs from that of all
-examples, in either direction, the more it weighs.
+its vector. The TF-IDF weight of a term grows with how far its share of toxic examples is from that
+of all examples, in either direction (supervised term weighting).
 
-**Search.** The cosine with every example is worked out in full: common terms as a
-matrix product, all others from their posting lists. So the ``NEIGHBOURS`` nearest
-are exact.
+**Index.** Spark tasks weigh the examples' vectors and write them to the shared folder, alike
+examples side by side. Each ``BLOCK`` of them also keeps every common term's greatest weight. The
+driver only passes the vectors on, at most 2 * ``EXAMPLES`` of them, to the workers.
+
+**Search.** A block's greatest weights bound the cosine of all its examples with a text. The
+blocks with the highest bounds are worked out first, and then those whose bound reaches the cosines
+found so far; no other can hold one of the ``NEIGHBOURS`` nearest, so these are exact.
 
 **Score.** Neighbours vote, and the closer one is, the more its vote counts; a copy
 of the text outvotes all that merely resemble it. The share of toxic votes is
-calibrated on the examples themselves, each scored without itself.
+calibrated on the examples themselves, each scored without itself, in Spark tasks.
 
 A text without a known term, such as an empty or null one, gets the share of toxic labels. An empty table gives no rows; without
-examples of both labels every text scores the share of toxic labels (0 if none).
+examples of both labels every text scores the share of toxic labels (0 if none). Repeated rows are scored each.
+A column under the result's name is replaced, all others stay.
 """
 
 from __future__ import annotations
@@ -39,6 +44,11 @@ COMMON = 20
 #: Products that are held at once, apart from those of one text.
 PRODUCTS = 2_000_000
 BINS = 5
+#: Examples whose greatest weights are kept together, and how many such blocks are worked out first.
+BLOCK = 64
+FIRST = 6
+#: Frequent terms that tell kinds of texts apart.
+KINDS = 40
 #: Texts that score this much or more count as toxic.
 THRESHOLD = 0.7
 BEGINNINGS = (4, 5, 6, 7)
@@ -75,72 +85,109 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     return written(found.withColumn("whole", whole).dropDuplicates(["label", "whole"]).drop("whole"), "labelled-examples")
 
 
+def weighed(examples: DataFrame, terms: pa.Table) -> DataFrame:
+    """(doc_id, label, kind, codes, weights): the examples' TF-IDF vectors of length 1, written to the shared folder.
+
+    A code is a term's place in ``terms`` (term, support; most frequent first). ``kind`` says which of
+    the most frequent terms a text holds, so texts of one language or sort have like values.
+    """
+    sent = examples.sparkSession.sparkContext.broadcast((terms["term"].combine_chunks(), idf(terms)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, weight_of = sent.value
+        for batch in batches:
+            codes, sizes = pc.index_in(batch.column("terms").flatten(), value_set=names).to_numpy(), batch.column("terms").value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            weights = unit(owner, codes, batch.column("counts").flatten().to_numpy(), len(sizes), weight_of)
+            kind = np.bincount(owner, np.where(codes < KINDS, 2.0 ** (KINDS - 1 - np.minimum(codes, KINDS - 1)), 0), len(sizes)).astype(np.int64)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (codes.astype(np.int32), weights)]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("label"), pa.array(kind), *lists], ["doc_id", "label", "kind", "codes", "weights"])
+
+    return written(small_batches(examples).mapInArrow(run, "doc_id long, label int, kind long, codes array<int>, weights array<float>"), "example-vectors")
+
+
+def idf(terms: pa.Table) -> np.ndarray:
+    """What one occurrence of each term weighs: the rarer it is and the more it tells the labels apart, the more."""
+    texts, base, support, toxic = (terms[c].to_numpy() for c in ("texts", "base", "support", "toxic"))
+    part = lambda p, q: p * np.log(np.where(p > 0, p, 1) / np.where(q > 0, q, 1))
+    rate = toxic / support
+    return ((np.log(texts / support) + 1) * (1 + support * (part(rate, base) + part(1 - rate, 1 - base)))).astype(np.float32)
+
+
+def unit(owner: np.ndarray, codes: np.ndarray, counts: np.ndarray, texts: int, weight_of: np.ndarray) -> np.ndarray:
+    """Each term's weight in its text's vector of length 1."""
+    weight = (1 + np.log(counts)) * weight_of[codes]
+    return (weight / np.sqrt(np.bincount(owner, weight**2, texts))[owner]).astype(np.float32)
+
+
 class ExampleIndex:
-    """The examples' TF-IDF vectors as one posting list for each term."""
-
-    def __init__(self, examples: pa.Table, share: float):
-        """``examples``: (doc_id, label, terms, counts), each term once in its row; ``share``: that of toxic labels."""
-        self.share = share
-        self.ids, self.labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy().astype(float)
-        sizes = pc.list_value_length(examples["terms"]).to_numpy()
-        coded = pc.list_flatten(examples["terms"]).combine_chunks().cast(pa.large_string()).dictionary_encode()
-        counts = pc.list_flatten(examples["counts"]).to_numpy()
-        self.terms, code = coded.dictionary, coded.indices.to_numpy()
-        owner, n = np.repeat(np.arange(len(sizes)), sizes), max(len(sizes), 1)
-        self.support = np.bincount(code, minlength=len(self.terms))
-        base, rate = self.labels.sum() / n, np.bincount(code, self.labels[owner], len(self.terms)) / self.support
-        part = lambda p, q: p * np.log(np.where(p > 0, p, 1) / (q or 1))
-        self.idf = (np.log(n / self.support) + 1) * (1 + self.support * (part(rate, base) + part(1 - rate, 1 - base)))
-        order = np.argsort(code, kind="stable")
-        self.owner, self.weights = owner[order].astype(np.int32), self._unit(owner, code, counts, n)[order].astype(np.float32)
-        self.starts = np.cumsum(self.support) - self.support
-        self.prepare()
-        self._calibrate(owner, code, counts)
-        del self.matrix  # each worker makes its own
-
-    def prepare(self) -> None:
-        """The weights of common terms as a matrix, made once per worker."""
-        common = np.flatnonzero(self.support * COMMON >= len(self.ids))
-        self.row = np.full(len(self.terms), -1)
-        self.row[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), len(self.ids)), np.float32)
-        at = expand(self.starts[common], self.support[common])
-        self.matrix[np.repeat(np.arange(len(common)), self.support[common]), self.owner[at]] = self.weights[at]
-
-    def _unit(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
-        """Each term's weight in its text's vector of length 1."""
-        weight = (1 + np.log(counts)) * self.idf[terms]
-        return weight / np.sqrt(np.bincount(owner, weight**2, texts))[owner]
-
-    def _cosines(self, owner: np.ndarray, terms: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-        n, row = len(self.ids), self.row[terms]
+    """The examples' vectors as a worker searches them."""
+
+    def __init__(self, terms: pa.Array, weight_of: np.ndarray, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, codes: np.ndarray, weights: np.ndarray):
+        """``codes`` and ``weights`` of all examples in order, ``sizes`` of them for each."""
+        self.terms, self.weight_of, self.ids, self.labels = terms, weight_of, ids, labels
+        n, blocks = len(ids), -(-len(ids) // BLOCK)
+        order = np.argsort(codes, kind="stable")
+        owner = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+        weights = weights[order]
+        self.support = np.bincount(codes, minlength=len(terms))
+        starts = np.cumsum(self.support) - self.support
+        common = self.support * COMMON >= n
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        at = common[codes[order]]
+        self.matrix = np.zeros((int(common.sum()), blocks * BLOCK), np.float32)
+        self.matrix[self.row[codes[order][at]], owner[at]] = weights[at]
+        self.greatest = self.matrix.reshape(len(self.matrix), blocks, BLOCK).max(axis=2) if n else np.zeros((len(self.matrix), 0), np.float32)
+        self.owner, self.weights, self.starts = owner, weights, starts
+        #: Ties go to the smaller key.
+        self.by_id = np.argsort(ids, kind="stable")
+        self.place = np.argsort(self.by_id)
+
+    def _cosines(self, owner: np.ndarray, terms: np.ndarray, weight: np.ndarray, texts: int, but: np.ndarray | None, most: int) -> np.ndarray:
+        """The cosine of each text with each example; -1 where it can't be among the ``most`` highest."""
+        width, row = self.matrix.shape[1], self.row[terms]
         common, rare = row >= 0, row < 0
         vectors = np.zeros((texts, len(self.matrix)), np.float32)
         vectors[owner[common], row[common]] = weight[common]
         sizes = self.support[terms[rare]]
         at = expand(self.starts[terms[rare]], sizes)
-        others = np.bincount(np.repeat(owner[rare] * n, sizes) + self.owner[at], np.repeat(weight[rare], sizes) * self.weights[at], texts * n)
-        return vectors @ self.matrix + others.reshape(texts, n)
+        rest = np.bincount(np.repeat(owner[rare] * width, sizes) + self.owner[at], np.repeat(weight[rare], sizes) * self.weights[at], texts * width)
+        rest = rest.reshape(texts, -1, BLOCK).astype(np.float32)
+        bounds = vectors @ self.greatest + rest.max(axis=2)
+        out, least = np.full(rest.shape, -1, np.float32), np.zeros(texts, np.float32)
+        first = np.argsort(-bounds, axis=1)[:, : most // BLOCK + FIRST]
+        chosen = np.zeros(bounds.shape, bool)
+        np.put_along_axis(chosen, first, True, axis=1)
+        for _ in range(2):
+            for block in np.flatnonzero(chosen.any(axis=0)).tolist():
+                who = np.flatnonzero(chosen[:, block])
+                out[who, block] = vectors[who] @ self.matrix[:, block * BLOCK : (block + 1) * BLOCK] + rest[who, block]
+            found = out.reshape(texts, width)
+            found[:, len(self.ids) :] = -1
+            if but is not None:
+                found[np.arange(texts), but] = np.minimum(found[np.arange(texts), but], 0)
+            least = np.partition(found, width - most, axis=1)[:, width - most]
+            chosen = (bounds >= least[:, None] - 1e-5) & (out[:, :, 0] < 0)
+        return found[:, : len(self.ids)]
 
     def nearest(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int, but: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(example numbers, cosines) of each text's nearest examples, nearest first; ties go to the first example.
+        """(example numbers, cosines) of each text's nearest examples, nearest first.
 
         ``owner`` numbers the text of each term, in ascending order; ``but`` is one example for each text to leave out.
         """
-        n, weight = len(self.ids), self._unit(owner, terms, counts, texts)
+        n, weight = len(self.ids), unit(owner, terms, counts, texts, self.weight_of)
         most = min(NEIGHBOURS, n)
         keys = np.zeros((texts, most), np.int64)
         work = np.cumsum(np.bincount(owner, np.where(self.row[terms] < 0, self.support[terms], 0), texts) + n) // PRODUCTS
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(work)) + 1, [texts]])
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             own = slice(*np.searchsorted(owner, [a, b]))
-            cosines = self._cosines(owner[own] - a, terms[own], weight[own], b - a)
-            if but is not None:
-                cosines[np.arange(b - a), but[a:b]] = 0
+            cosines = self._cosines(owner[own] - a, terms[own], weight[own], b - a, but if but is None else but[a:b], most)
             # One number orders by cosine, then by example.
-            key = np.arange(n) - np.rint(cosines * 1e6).astype(np.int64) * n
+            key = self.place - np.rint(np.maximum(cosines, 0) * 1e6).astype(np.int64) * n
             keys[a:b] = np.sort(np.partition(key, most - 1, axis=1)[:, :most], axis=1)
-        return keys % n, np.minimum(-(keys // n) / 1e6, 1.0)
+        return self.by_id[keys % n], np.minimum(-(keys // n) / 1e6, 1.0)
 
     def votes(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The share of toxic votes for each text; NaN where no example shares a term."""
@@ -148,53 +195,94 @@ class ExampleIndex:
         total = weight.sum(axis=1)
         return np.where(total > 0, (self.labels[found] * weight).sum(axis=1) / np.where(total > 0, total, 1), np.nan)
 
-    def _calibrate(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> None:
-        """Rates of toxic labels by vote, weighted to the labels' true shares; they never fall as the vote rises."""
-        self.rates = np.full(BINS, self.share)
-        if len(np.unique(self.labels)) < 2:
-            return
-        met = self.support[terms] > 1  # the others are unknown without the example itself
-        n, base = len(self.ids), self.labels.mean()
-        votes = self.votes(*self.nearest(owner[met], terms[met], counts[met], n, but=np.arange(n)))
-        weight = np.where(self.labels > 0, self.share / base, (1 - self.share) / (1 - base))
-        real = ~np.isnan(votes)
-        place = np.minimum(votes[real] * BINS, BINS - 1).astype(int)
-        toxic, all_ = np.bincount(place, (weight * self.labels)[real], BINS), np.bincount(place, weight[real], BINS)
-        self.rates = np.maximum.accumulate((toxic + (np.arange(BINS) + 0.5) / BINS) / (all_ + 1))
-
-    def score(self, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int) -> tuple[np.ndarray, list[list[int]]]:
-        """The texts' scores and the keys of the three nearest examples of each, given their known terms."""
-        if not len(self.ids):
-            return np.full(texts, self.share), [[]] * texts
-        found, cosines = self.nearest(owner, terms, counts, texts)
-        votes = self.votes(found, cosines)
-        scores = np.where(np.isnan(votes), self.share, np.interp(votes * BINS - 0.5, np.arange(BINS), self.rates))
-        return scores, [self.ids[x[c > 0]].tolist() for x, c in zip(found[:, :3], cosines[:, :3])]
-
-
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES) -> ExampleIndex:
-    """The index of the labelled rows of ``labels`` (doc_id and ``label``) with their texts in ``docs``."""
-    share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0] or 0.0
-    examples = labelled_examples(docs, labels, label, most).toArrow()  # at most 2 * most rows
-    return ExampleIndex(examples.sort_by([("doc_id", "ascending"), ("label", "ascending")]), share)
 
+_WORKER: dict[int, ExampleIndex] = {}
+
+
+class Classifier:
+    """The index as it is sent to workers, and what a share of toxic votes means."""
+
+    def __init__(self, sent, share: float):
+        self.sent, self.share, self.rates = sent, share, None
+
+    def index(self) -> ExampleIndex:
+        """This worker's index, made once."""
+        held = self.sent.value
+        if id(held) not in _WORKER:
+            _WORKER.clear()
+            _WORKER[id(held)] = ExampleIndex(*held)
+        return _WORKER[id(held)]
 
-def score(df: DataFrame, index: ExampleIndex, text: str = "text", into: str = "toxicity") -> DataFrame:
+    def scores(self, votes: np.ndarray) -> np.ndarray:
+        if self.rates is None:
+            return np.full(len(votes), self.share)
+        return np.where(np.isnan(votes), self.share, np.interp(votes * BINS - 0.5, np.arange(BINS), self.rates))
+
+
+def _calibrate(examples: DataFrame, model: Classifier, base: float) -> np.ndarray:
+    """Rates of toxic labels by vote, weighted to the labels' true shares; they never fall as the vote rises."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = model.index()
+        number = dict(zip(zip(index.ids.tolist(), index.labels.tolist()), range(len(index.ids))))
+        for batch in batches:
+            own = np.array([number[x] for x in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "label")))])
+            codes = pc.index_in(batch.column("terms").flatten(), value_set=index.terms).to_numpy()
+            owner = np.repeat(np.arange(len(own)), batch.column("terms").value_lengths().to_numpy())
+            met = index.support[codes] > 1  # the others are unknown without the example itself
+            counts = batch.column("counts").flatten().to_numpy()
+            votes = index.votes(*index.nearest(owner[met], codes[met], counts[met], len(own), but=own))
+            yield pa.record_batch([batch.column("label"), pa.array(votes, from_pandas=True)], ["label", "votes"])
+
+    votes = small_batches(examples).mapInArrow(run, "label int, votes double").where("votes is not null")
+    place = F.least(F.floor(F.col("votes") * BINS), F.lit(BINS - 1)).cast("int")
+    rows = votes.groupBy(place.alias("place"), "label").count().collect()  # two for each bin at most
+    toxic, clean = np.zeros(BINS), np.zeros(BINS)
+    for r in rows:
+        (toxic if r.label else clean)[r.place] = r["count"]
+    toxic, clean = toxic * model.share / base, clean * (1 - model.share) / (1 - base)
+    return np.maximum.accumulate((toxic + (np.arange(BINS) + 0.5) / BINS) / (toxic + clean + 1))
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES) -> Classifier:
+    """The index of the labelled rows of ``labels`` (doc_id and ``label``) with their texts in ``docs``."""
+    spark = docs.sparkSession
+    share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0] or 0.0
+    examples = labelled_examples(docs, labels, label, most)
+    texts, base = examples.agg(F.count("*"), F.avg("label")).first()
+    terms = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("support"), F.sum("label").alias("toxic"))
+    terms = terms.withColumn("texts", F.lit(texts)).withColumn("base", F.lit(base or 0.0))
+    terms = terms.orderBy(F.desc("support"), "term").toArrow()  # the terms of at most 2 * most texts
+    vectors = weighed(examples, terms)
+    table = vectors.orderBy("kind", "doc_id", "label").toArrow()
+    columns = [table[c].to_numpy() for c in ("doc_id", "label")] + [pc.list_value_length(table["codes"]).to_numpy()]
+    columns += [pc.list_flatten(table[c]).to_numpy() for c in ("codes", "weights")]
+    model = Classifier(spark.sparkContext.broadcast((terms["term"].combine_chunks(), idf(terms), *columns)), share)
+    if base and base < 1:
+        model.rates = _calibrate(examples, model, base)
+    return model
+
+
+def score(df: DataFrame, model: Classifier, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``df`` with a struct column: ``score`` from 0 to 1 and ``evidence``, the keys of the nearest examples."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index.prepare()
+        index = model.index()
         for batch in batches:
             for texts in slices(batch):
                 coded, ends = words_of(texts, NON_WORD)
                 n_words, n_terms = max(len(coded.dictionary), 1), max(len(index.terms), 1)
-                known = pc.index_in(pa.concat_arrays(features(coded.dictionary)), value_set=index.terms).fill_null(-1).to_numpy(zero_copy_only=False)
+                known = pc.index_in(pa.concat_arrays(features(coded.dictionary)).cast(pa.string()), value_set=index.terms).fill_null(-1).to_numpy(zero_copy_only=False)
                 own, n = np.unique(np.repeat(np.arange(len(texts)), np.diff(ends)) * n_words + coded.indices.to_numpy(), return_counts=True)
                 terms = known.reshape(-1, len(coded.dictionary))[:, own % n_words]
                 held = terms >= 0
                 pairs, at = np.unique((own // n_words * n_terms + terms)[held], return_inverse=True)
                 counts = np.bincount(at, np.broadcast_to(n, terms.shape)[held], len(pairs))
-                scores, evidence = index.score(pairs // n_terms, pairs % n_terms, counts, len(texts))
+                scores, evidence = np.full(len(texts), model.share), [[]] * len(texts)
+                if len(index.ids):
+                    found, cosines = index.nearest(pairs // n_terms, pairs % n_terms, counts, len(texts))
+                    scores = model.scores(index.votes(found, cosines))
+                    evidence = [index.ids[x[c > 0]].tolist() for x, c in zip(found[:, :3], cosines[:, :3])]
                 yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
     return small_batches(df).withColumn(into, arrow_udf(run, "score double, evidence array<long>")(F.col(text)))
