@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -25,6 +26,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", v)
+    if type(v) is datetime.date:
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

@@ -407,12 +407,14 @@ def test_ingest_drops_copies_however_many_batches_later(spark, tmp_path):
 
 def test_a_replayed_ingest_batch_gives_its_rows_again(spark, tmp_path):
     from tickwise.streaming import jobs
+    from tickwise.streaming.identities import OffsetLog
 
     batch = envelopes(spark, ["A,BUY ,1.00,1,1700000000000,x", "oops"])
     root = str(tmp_path)
     jobs.ingest_batch(f"{root}/trades", f"{root}/rejects")(batch, 3)
-    assert jobs._unseen(batch, f"{root}/trades/_identities", 3).count() == 2
-    assert jobs._unseen(batch, f"{root}/trades/_identities", 4).count() == 0
+    log = OffsetLog(f"{root}/trades/_identities")
+    assert log.unseen(batch, log.seen(spark, 3)).count() == 2
+    assert log.unseen(batch, log.seen(spark, 4)).count() == 0
 
 
 def test_replay_over_a_clock_change_of_the_local_zone(spark, monkeypatch):

@@ -93,25 +93,38 @@ def price_bars(trades: DataFrame, bar: str = "1 minute") -> DataFrame:
     )
 
 
-# Gap filling stops at this many grid points; a symbol whose trades span
-# decades (times sent in seconds land in 1970) is then read bar by bar.
-MAX_GRID_POINTS = 50_000
+# A session ends where a symbol has no trade for more bars than this, such as overnight.
+SESSION_GAP = 60
 
 
-def _regular(pdf: pd.DataFrame, bar_seconds: int) -> pd.DataFrame:
-    """The symbol's bars on a regular grid from first to last bar, gaps carried forward.
+def sessions(bars: DataFrame, bar_seconds: int, gap: int = SESSION_GAP) -> DataFrame:
+    """``bars`` with ``session``: the number of pauses of over ``gap`` bars before each bar of its symbol.
 
-    When the grid would exceed ``MAX_GRID_POINTS`` or ten times the number of
-    traded bars, the traded bars are used in time order without filling.
+    A symbol has one row for each bar with a trade, however many trades there are.
     """
-    pdf = pdf.sort_values("bar_start")
-    first, last = pdf["bar_start"].iloc[0], pdf["bar_start"].iloc[-1]
-    points = int((last - first).total_seconds() // bar_seconds) + 1
-    if points > min(MAX_GRID_POINTS, 10 * len(pdf)):
-        return pdf[["bar_start", "price"]].reset_index(drop=True)
-    idx = pd.date_range(first, last, freq=f"{bar_seconds}s")
-    s = pdf.set_index("bar_start")["price"].reindex(idx).ffill()
-    return pd.DataFrame({"bar_start": idx, "price": s.to_numpy()})
+    in_order = Window.partitionBy("stockName").orderBy("bar_start")
+    pause = F.unix_seconds("bar_start") - F.lag(F.unix_seconds("bar_start")).over(in_order)
+    return bars.withColumn("_new", F.when(pause > gap * bar_seconds, 1).otherwise(0)).withColumn("session", F.sum("_new").over(in_order)).drop("_new")
+
+
+def _regular(pdf: pd.DataFrame, bar_seconds: int) -> list[pd.Series]:
+    """Each session's prices on a regular grid from its first to its last bar, short gaps carried forward."""
+    out = []
+    for _, own in pdf.sort_values("bar_start").groupby("session"):
+        grid = pd.date_range(own["bar_start"].iloc[0], own["bar_start"].iloc[-1], freq=f"{bar_seconds}s")
+        out.append(own.set_index("bar_start")["price"].reindex(grid).ffill())
+    return out
+
+
+def _parts(y) -> list[np.ndarray]:
+    """One series of numbers, or a list of several, as a list of arrays."""
+    several = isinstance(y, list) and len(y) > 0 and np.ndim(y[0]) > 0
+    return [np.asarray(x, dtype=float) for x in (y if several else [y])]
+
+
+def _unfit(columns: list[str], **known) -> pd.DataFrame:
+    """One row with what is known of a symbol that the model doesn't suit, and nulls elsewhere."""
+    return pd.DataFrame([{c: known.get(c) for c in columns}], dtype=object)
 
 
 def _ols(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -133,93 +146,108 @@ ADF_CRITICAL_COEFFS = {
 }
 
 
-def adf_statistic(y: np.ndarray, max_lag: int | None = None) -> tuple[float, int, int]:
+def adf_statistic(y, max_lag: int | None = None) -> tuple[float, int, int]:
     """Augmented Dickey-Fuller t statistic with a constant; lag order chosen by AIC.
 
-    Returns (statistic, lags used, observations used).
+    ``y`` is a series, or a list of sessions that share one model; no difference or lag
+    reaches over a pause. Returns (statistic, lags used, observations used).
     """
-    y = np.asarray(y, dtype=float)
-    n = len(y)
+    parts = _parts(y)
+    n = sum(map(len, parts))
     if max_lag is None:
         max_lag = int(np.floor(12 * (n / 100.0) ** 0.25))
     max_lag = max(0, min(max_lag, n // 2 - 2))
-    dy = np.diff(y)
+    centre = np.mean(np.concatenate(parts)) if n else 0.0  # the constant takes it up
+    blocks = []
+    for part in (x - centre for x in parts if len(x) > max_lag + 1):
+        dy = np.diff(part)
+        lags = [dy[max_lag - i : len(dy) - i] for i in range(1, max_lag + 1)]
+        blocks.append(np.column_stack([dy[max_lag:], np.ones(len(dy) - max_lag), part[max_lag:-1], *lags]))
+    rows = sum(map(len, blocks))
+    if rows <= 2:
+        return float("nan"), 0, 0
+    # One table of products serves the regressions of all lag orders.
+    whole = np.concatenate(blocks)
+    products = whole.T @ whole
     best = None
     for p in range(max_lag + 1):
-        rows = len(dy) - max_lag
-        if rows <= p + 2:
+        k = 3 + p
+        if rows <= k - 1:
             break
-        target = dy[max_lag:]
-        cols = [np.ones(rows), y[max_lag:-1]]
-        cols += [dy[max_lag - i : len(dy) - i] for i in range(1, p + 1)]
-        x = np.column_stack(cols)
-        beta, se, ssr = _ols(target, x)
-        aic = rows * np.log(max(ssr, 1e-300) / rows) + 2 * x.shape[1]
+        inverse = np.linalg.pinv(products[1:k, 1:k])
+        beta = inverse @ products[1:k, 0]
+        ssr = max(products[0, 0] - beta @ products[1:k, 0], 0.0)
+        aic = rows * np.log(max(ssr, 1e-300) / rows) + 2 * (k - 1)
         if best is None or aic < best[0]:
-            stat = beta[1] / se[1] if se[1] > 0 else float("nan")
-            best = (aic, float(stat), p, rows)
-    if best is None:
-        return float("nan"), 0, 0
-    return best[1], best[2], best[3]
+            error = np.sqrt(max(ssr / max(rows - k + 1, 1) * inverse[1, 1], 0.0))
+            best = (aic, float(beta[1] / error) if error > 0 else float("nan"), p, rows)
+    return best[1:] if best else (float("nan"), 0, 0)
 
 
 def adf_stationarity(trades: DataFrame, bar: str = "1 minute", bar_seconds: int = 60, min_bars: int = 20) -> DataFrame:
     """ADF test per symbol on its regular price bars.
 
     A statistic below the 5% critical value rejects a unit root, so the series
-    is called stationary.
+    is called stationary. Sessions share one model. A symbol that can't be tested has no
+    results, and ``reason`` says why.
     """
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         symbol = pdf["stockName"].iloc[0]
-        series = _regular(pdf, bar_seconds)["price"].to_numpy()
-        if len(series) < min_bars or np.nanstd(series) == 0:
-            return pd.DataFrame(columns=_ADF_COLUMNS)
-        stat, lags, nobs = adf_statistic(series)
+        parts = _regular(pdf, bar_seconds)
+        series = np.concatenate(parts)
+        stat, lags, nobs = adf_statistic(parts) if len(series) >= min_bars and np.std(series) > 0 else (float("nan"), 0, 0)
+        if np.isnan(stat):
+            reason = "too_few_bars" if len(series) < min_bars else "constant_price" if np.std(series) == 0 else "sessions_too_short"
+            return _unfit(_ADF_COLUMNS, stockName=symbol, n_bars=len(series), reason=reason)
         crit = {k: b0 + b1 / nobs + b2 / nobs**2 + b3 / nobs**3 for k, (b0, b1, b2, b3) in ADF_CRITICAL_COEFFS.items()}
         return pd.DataFrame([{
             "stockName": symbol, "n_bars": len(series), "lags": lags, "adf_stat": stat,
             "crit_1pct": crit["1%"], "crit_5pct": crit["5%"], "crit_10pct": crit["10%"],
-            "stationary": bool(stat < crit["5%"]),
+            "stationary": bool(stat < crit["5%"]), "reason": None,
         }])
 
-    return price_bars(trades, bar).groupBy("stockName").applyInPandas(test, ADF_SCHEMA)
+    return sessions(price_bars(trades, bar), bar_seconds).groupBy("stockName").applyInPandas(test, ADF_SCHEMA)
 
 
-_ADF_COLUMNS = ["stockName", "n_bars", "lags", "adf_stat", "crit_1pct", "crit_5pct", "crit_10pct", "stationary"]
+_ADF_COLUMNS = ["stockName", "n_bars", "lags", "adf_stat", "crit_1pct", "crit_5pct", "crit_10pct", "stationary", "reason"]
 ADF_SCHEMA = (
     "stockName string, n_bars long, lags long, adf_stat double, crit_1pct double, "
-    "crit_5pct double, crit_10pct double, stationary boolean"
+    "crit_5pct double, crit_10pct double, stationary boolean, reason string"
 )
 
 
-def decompose(values: np.ndarray, period: int, model: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classical decomposition: centred moving-average trend, per-phase seasonal means, remainder."""
-    x = np.asarray(values, dtype=float)
-    n = len(x)
-    if period % 2 == 0:
-        weights = np.r_[0.5, np.ones(period - 1), 0.5] / period
-    else:
-        weights = np.ones(period) / period
-    half = len(weights) // 2
-    trend = np.full(n, np.nan)
-    if n >= len(weights):
-        trend[half : n - half] = np.convolve(x, weights, mode="valid")
+def decompose(values, period: int, model: str, phases=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classical decomposition: centred moving-average trend, per-phase seasonal means, remainder.
+
+    ``values`` is a series, or a list of sessions with the season in common: each has its
+    own trend. ``phases`` gives each value's place in the period; by default they count up.
+    """
+    parts = _parts(values)
+    x = np.concatenate(parts)
+    phase = (np.arange(len(x)) if phases is None else np.concatenate(_parts(phases)).astype(int)) % period
+    weights = np.r_[0.5, np.ones(period - 1), 0.5] / period if period % 2 == 0 else np.ones(period) / period
+    half, trends = len(weights) // 2, []
+    for part in parts:
+        trend = np.full(len(part), np.nan)
+        if len(part) >= len(weights):
+            trend[half : len(part) - half] = np.convolve(part, weights, mode="valid")
+        trends.append(trend)
+    trend = np.concatenate(trends)
     detrended = x / trend if model == "multiplicative" else x - trend
-    phase_means = np.array([np.nanmean(detrended[i::period]) if np.any(~np.isnan(detrended[i::period])) else np.nan
-                            for i in range(period)])
-    if model == "multiplicative":
-        phase_means = phase_means / np.nanmean(phase_means)
-    else:
-        phase_means = phase_means - np.nanmean(phase_means)
-    seasonal = np.resize(phase_means, n)
+    real = ~np.isnan(detrended)
+    counts = np.bincount(phase[real], minlength=period)
+    means = np.where(counts > 0, np.bincount(phase[real], detrended[real], period) / np.maximum(counts, 1), np.nan)
+    if counts.any():
+        means = means / np.nanmean(means) if model == "multiplicative" else means - np.nanmean(means)
+    seasonal = means[phase]
     resid = x / (trend * seasonal) if model == "multiplicative" else x - trend - seasonal
     return trend, seasonal, resid
 
 
 DECOMPOSITION_SCHEMA = (
     "stockName string, model string, bar_start timestamp, observed double, trend double, "
-    "seasonal double, resid double"
+    "seasonal double, resid double, reason string"
 )
 
 
@@ -229,46 +257,55 @@ def seasonal_decomposition(
 ) -> DataFrame:
     """Seasonal, trend and remainder parts of each symbol's price bars, for each model.
 
-    ``period`` is in bars (60 one-minute bars: an hourly cycle). Symbols with
-    fewer than two full periods give no rows; the multiplicative model needs
-    positive prices and skips a symbol otherwise.
+    ``period`` is in bars (60 one-minute bars: an hourly cycle), counted from 1970, so a phase
+    means the same time of the hour in every session. Each session has its own trend, and all share the
+    season. A symbol without a session longer than the period, or for the multiplicative model with a
+    price that isn't positive, has one row without results, and ``reason`` says why.
     """
 
     def split(pdf: pd.DataFrame) -> pd.DataFrame:
-        symbol = pdf["stockName"].iloc[0]
-        reg = _regular(pdf, bar_seconds)
+        symbol, parts = pdf["stockName"].iloc[0], _regular(pdf, bar_seconds)
+        starts = pd.DatetimeIndex(np.concatenate([x.index for x in parts]))
+        phases = [x.index.as_unit("s").asi8 // bar_seconds for x in parts]
         out = []
-        if len(reg) < 2 * period:
-            return pd.DataFrame(columns=_DECOMP_COLUMNS)
         for model in models:
-            if model == "multiplicative" and (reg["price"] <= 0).any():
+            too_short = max(map(len, parts)) <= period
+            if too_short or model == "multiplicative" and (pdf["price"] <= 0).any():
+                reason = "too_few_bars" if too_short else "price_not_positive"
+                out.append(_unfit(_DECOMP_COLUMNS, stockName=symbol, model=model, reason=reason))
                 continue
-            trend, seasonal, resid = decompose(reg["price"].to_numpy(), period, model)
+            trend, seasonal, resid = decompose(parts, period, model, phases)
             out.append(pd.DataFrame({
-                "stockName": symbol, "model": model, "bar_start": reg["bar_start"],
-                "observed": reg["price"], "trend": trend, "seasonal": seasonal, "resid": resid,
+                "stockName": symbol, "model": model, "bar_start": starts,
+                "observed": np.concatenate(parts), "trend": trend, "seasonal": seasonal, "resid": resid, "reason": None,
             }))
-        return pd.concat(out) if out else pd.DataFrame(columns=_DECOMP_COLUMNS)
+        return pd.concat(out)
 
-    return price_bars(trades, bar).groupBy("stockName").applyInPandas(split, DECOMPOSITION_SCHEMA)
+    return sessions(price_bars(trades, bar), bar_seconds).groupBy("stockName").applyInPandas(split, DECOMPOSITION_SCHEMA)
 
 
-_DECOMP_COLUMNS = ["stockName", "model", "bar_start", "observed", "trend", "seasonal", "resid"]
+_DECOMP_COLUMNS = ["stockName", "model", "bar_start", "observed", "trend", "seasonal", "resid", "reason"]
 
 
-def fit_ar_on_differences(y: np.ndarray, p: int) -> tuple[np.ndarray, float]:
-    """Least-squares ARIMA(p, 1, 0) with drift: AR(p) with a constant on first differences."""
-    dy = np.diff(np.asarray(y, dtype=float))
-    rows = len(dy) - p
-    x = np.column_stack([np.ones(rows)] + [dy[p - i : len(dy) - i] for i in range(1, p + 1)])
-    beta, _, ssr = _ols(dy[p:], x)
-    return beta, ssr / max(rows - x.shape[1], 1)
+def fit_ar_on_differences(y, p: int) -> tuple[np.ndarray, float]:
+    """Least-squares ARIMA(p, 1, 0) with drift: AR(p) with a constant on first differences.
+
+    ``y`` is a series, or a list of sessions that share the model.
+    """
+    target, x = [], []
+    for dy in (np.diff(part) for part in _parts(y) if len(part) > p + 1):
+        target.append(dy[p:])
+        x.append(np.column_stack([np.ones(len(dy) - p)] + [dy[p - i : len(dy) - i] for i in range(1, p + 1)]))
+    rows = sum(map(len, target))
+    beta, _, ssr = _ols(np.concatenate(target), np.concatenate(x))
+    return beta, ssr / max(rows - p - 1, 1)
 
 
 def forecast_ar_on_differences(y: np.ndarray, beta: np.ndarray, steps: int) -> np.ndarray:
     """Iterate the fitted difference model forward and integrate back to price levels."""
     p = len(beta) - 1
     dy = list(np.diff(np.asarray(y, dtype=float))[-p:]) if p else []
+    dy = [0.0] * (p - len(dy)) + dy  # before a short session the price stood still
     level = float(y[-1])
     out = []
     for _ in range(steps):
@@ -280,7 +317,7 @@ def forecast_ar_on_differences(y: np.ndarray, beta: np.ndarray, steps: int) -> n
 
 
 FORECAST_SCHEMA = (
-    "stockName string, step int, bar_start timestamp, forecast double, p int, sigma double, n_bars long"
+    "stockName string, step int, bar_start timestamp, forecast double, p int, sigma double, n_bars long, reason string"
 )
 
 
@@ -289,30 +326,30 @@ def arima_forecast(
 ) -> DataFrame:
     """Forecast each symbol's next ``steps`` bar prices with an ARIMA(p, 1, 0) model.
 
-    The model is fitted by conditional least squares on the regular bar
-    series; ``sigma`` is the residual standard deviation of the differences.
+    The model is fitted by conditional least squares on all sessions together and goes on from the
+    last one; ``sigma`` is the residual standard deviation of the differences. A symbol with too few
+    bars has one row without a forecast, and ``reason`` says why.
     """
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        symbol = pdf["stockName"].iloc[0]
-        reg = _regular(pdf, bar_seconds)
-        y = reg["price"].to_numpy()
-        if len(y) < max(min_bars, p + 3):
-            return pd.DataFrame(columns=_FORECAST_COLUMNS)
-        beta, var = fit_ar_on_differences(y, p)
-        path = forecast_ar_on_differences(y, beta, steps)
-        last = reg["bar_start"].iloc[-1]
+        symbol, parts = pdf["stockName"].iloc[0], _regular(pdf, bar_seconds)
+        n = sum(map(len, parts))
+        if n < min_bars or sum(max(len(x) - p - 1, 0) for x in parts) < p + 2:
+            return _unfit(_FORECAST_COLUMNS, stockName=symbol, n_bars=n, reason="too_few_bars")
+        beta, var = fit_ar_on_differences(parts, p)
+        last = parts[-1].index[-1]
         return pd.DataFrame({
             "stockName": symbol,
             "step": np.arange(1, steps + 1, dtype="int32"),
             "bar_start": [last + pd.Timedelta(seconds=bar_seconds * i) for i in range(1, steps + 1)],
-            "forecast": path,
+            "forecast": forecast_ar_on_differences(parts[-1].to_numpy(), beta, steps),
             "p": np.int32(p),
             "sigma": float(np.sqrt(var)),
-            "n_bars": len(y),
+            "n_bars": n,
+            "reason": None,
         })
 
-    return price_bars(trades, bar).groupBy("stockName").applyInPandas(fit, FORECAST_SCHEMA)
+    return sessions(price_bars(trades, bar), bar_seconds).groupBy("stockName").applyInPandas(fit, FORECAST_SCHEMA)
 
 
-_FORECAST_COLUMNS = ["stockName", "step", "bar_start", "forecast", "p", "sigma", "n_bars"]
+_FORECAST_COLUMNS = ["stockName", "step", "bar_start", "forecast", "p", "sigma", "n_bars", "reason"]

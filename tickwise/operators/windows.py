@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.carry import time_bucket
+
 
 def _stats(value: str, mean_name: str) -> list[Column]:
     return [
@@ -140,19 +142,19 @@ def rows_for_key(stats: DataFrame, value: str, key: str = "stockName") -> DataFr
     return stats.where(F.col(key) == F.lit(value))
 
 
-def moving_average(
+def recent_values(
     trades: DataFrame,
-    k: int = 3,
+    k: int,
     *,
     key: str = "stockName",
     value: str = "price",
     order: tuple[str, ...] = ("timestamp", "topic", "partition", "offset"),
     bucket_seconds: int = 60,
-    name: str = "moving_avg",
+    name: str = "recent",
 ) -> DataFrame:
-    """Mean of each row's value and the ``k - 1`` rows of the same key just before it.
+    """The values of each row and of up to ``k - 1`` rows of the same key just before it, oldest first.
 
-    Null while fewer than ``k`` rows exist up to it; ``key`` must not be null.
+    ``key`` must not be null. The result also holds each row's time bucket, ``bucket``.
     A plain window over ``partitionBy(key)`` would sort every row of a hot key
     in one task, so rows are windowed per ``(key, time bucket)`` instead, and
     the first rows of a bucket borrow their predecessors from the tails of
@@ -162,46 +164,53 @@ def moving_average(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    time = order[0]
     ordering = [F.col(c) for c in order]
-    bucket = F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-    rows = trades.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*ordering)
+    rows = trades.withColumn("bucket", time_bucket(order[0], bucket_seconds))
+    in_bucket = Window.partitionBy(key, "bucket").orderBy(*ordering)
     rows = rows.withColumn("_rn", F.row_number().over(in_bucket)).withColumn(
-        "_recent", F.collect_list(value).over(in_bucket.rowsBetween(-(k - 1), 0))
+        "_recent", F.collect_list(value).over(in_bucket.rowsBetween(-(k - 1), 0)).cast("array<double>")
     )
     if k == 1:
-        return rows.withColumn(name, F.col(value).cast("double")).drop("_bucket", "_rn", "_recent")
+        return rows.withColumnRenamed("_recent", name).drop("_rn")
 
     # The last k - 1 rows of each bucket, and for each bucket the k - 1 rows
     # that precede it across earlier buckets of the same key. Positions from
     # the end come from the bucket's row count, so no second sort is needed.
-    rows = rows.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "_bucket")))
+    rows = rows.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "bucket")))
     tails = (
-        rows.select(key, "_bucket", *order, value, "_cnt", (F.col("_cnt") - F.col("_rn") + 1).alias("_rev"))
+        rows.select(key, "bucket", *order, value, "_cnt", (F.col("_cnt") - F.col("_rn") + 1).alias("_rev"))
         .where(F.col("_rev") <= k - 1)
     )
-    across = Window.partitionBy(key).orderBy("_bucket", *ordering)
+    across = Window.partitionBy(key).orderBy("bucket", *ordering)
     before = (
         tails.withColumn("_prior", F.collect_list(value).over(across.rowsBetween(-(k - 1), -1)))
         # The bucket's first tail row is the (k-1)-th from its end, or its first row.
         .where(F.col("_rev") == F.least(F.lit(k - 1), F.col("_cnt")))
-        .select(F.col(key).alias("_pkey"), F.col("_bucket").alias("_pbucket"), "_prior")
+        .select(F.col(key).alias("_pkey"), F.col("bucket").alias("_pbucket"), "_prior")
     )
     empty = F.array().cast("array<double>")
     need = F.greatest(F.lit(k) - F.col("_rn"), F.lit(0))
     prior = F.coalesce(F.col("_prior").cast("array<double>"), empty)
     borrowed = F.slice(prior, F.greatest(F.size(prior) - need + 1, F.lit(1)), need)
-    recent = F.col("_recent").cast("array<double>")
-    window_values = F.when(F.col("_rn") >= k, recent).otherwise(
-        F.concat(F.when(need > 0, borrowed).otherwise(empty), recent)
+    whole = F.when(F.col("_rn") >= k, F.col("_recent")).otherwise(
+        F.concat(F.when(need > 0, borrowed).otherwise(empty), F.col("_recent"))
     )
-    mean = F.aggregate(window_values, F.lit(0.0), lambda acc, x: acc + x) / F.size(window_values)
     # Plain equality on (key, bucket) matches the window's partitioning, so
     # the rows are not shuffled again; keys are never null for parsed trades.
     joined = rows.join(
-        before, (F.col(key) == F.col("_pkey")) & (F.col("_bucket") == F.col("_pbucket")), "left"
-    )
-    return joined.withColumn(name, F.when(F.size(window_values) >= k, mean)).drop(
-        "_bucket", "_rn", "_recent", "_prior", "_pkey", "_pbucket", "_cnt"
+        before, (F.col(key) == F.col("_pkey")) & (F.col("bucket") == F.col("_pbucket")), "left"
     )
+    return joined.withColumn(name, whole).drop("_rn", "_recent", "_prior", "_pkey", "_pbucket", "_cnt")
+
+
+def mean_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.size(values)
+
+
+def moving_average(trades: DataFrame, k: int = 3, *, name: str = "moving_avg", **options) -> DataFrame:
+    """Mean of each row's value and the ``k - 1`` rows of the same key just before it.
+
+    Null while fewer than ``k`` rows exist up to it. ``options`` are those of :func:`recent_values`.
+    """
+    rows = recent_values(trades, k, name="_values", **options)
+    return rows.withColumn(name, F.when(F.size("_values") >= k, mean_of(F.col("_values")))).drop("bucket", "_values")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import csv_trades, messages, replay, summary, text, timeseries, windows
+from tickwise.operators import csv_trades, messages, replay, signals, summary, text, timeseries, windows
 from tickwise.session import ensure_utc
 from tickwise.sources import tables
 
@@ -203,3 +203,26 @@ def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def price_bars_1m(spark: SparkSession, folder: str) -> DataFrame:
     """Mean finite price and trade count per symbol and UTC minute."""
     return timeseries.price_bars(trades(spark, folder), "1 minute")
+
+
+def trend_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades at which a symbol's 3-trade average crosses its 20-trade one."""
+    return signals.trend_changes(trades(spark, folder)).drop("price")
+
+
+def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit per symbol from following those trend changes."""
+    return signals.crossover_backtest(trades(spark, folder))
+
+
+def symbol_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.symbol_volatility(trades(spark, folder))
+
+
+def daily_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.daily_market_report(trades(spark, folder))
+
+
+def watermark_sizing(spark: SparkSession, folder: str) -> DataFrame:
+    """Late trades per topic under watermark delays from none to half an hour."""
+    return replay.late_by_delay(_envelopes(spark, folder))

@@ -6,12 +6,10 @@ micro-batch, parses, and publishes accepted trades and the quarantine of
 rejected messages, one folder per batch. Downstream jobs read the accepted
 trades as a file stream and keep their own state and checkpoint.
 
-The ingest stage keeps a log of the identities it has seen, in folders by hour of
-broker time. A copy carries its message's broker time, so each batch is checked
-against the hours it covers only, however many batches lie between a message and
-its copy. A streaming ``dropDuplicates`` would hold every identity ever seen in
-state, or, tied to the event-time watermark, discard late trades that still belong
-in open windows.
+The ingest stage remembers what it has taken in as ranges of offsets
+(:mod:`tickwise.streaming.identities`), so a copy counts once however late it comes. A
+streaming ``dropDuplicates`` would hold every identity ever seen in state, or, tied
+to the event-time watermark, discard late trades that still belong in open windows.
 
 Every job takes its checkpoint location, sinks and trigger as arguments, so the
 same code runs continuously against Kafka or as bounded ``availableNow`` runs.
@@ -20,6 +18,7 @@ same code runs continuously against Kafka or as bounded ``availableNow`` runs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,9 @@ from pyspark.sql import types as T
 from tickwise.functions.parsing import millis_to_timestamp
 from tickwise.functions.tokens import split_tokens
 from tickwise.operators import messages, summary, windows
+from tickwise.streaming import progress
 from tickwise.streaming import sinks as S
+from tickwise.streaming.identities import OffsetLog
 
 TRADE_SCHEMA = T.StructType(
     [
@@ -45,52 +46,48 @@ TRADE_SCHEMA = T.StructType(
     ]
 )
 
-
-IDENTITY_LOG_SCHEMA = "topic string, partition int, offset bigint, hour bigint, batch_id bigint"
-
 # ---------------------------------------------------------------- ingest
 
 
-def _hour(arrival: str) -> Column:
-    """Hours since 1970 of a broker time; -1 where there is none."""
-    return F.coalesce(F.floor(F.unix_seconds(arrival) / 3600), F.lit(-1)).cast("bigint")
+class RejectedMessage(ValueError):
+    """A message that does not parse, met by a job that must stop there."""
 
 
-def _unseen(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
-    """One row per identity of the batch that no earlier batch has logged.
+def _stop_at_rejected(rejected: DataFrame) -> None:
+    first = rejected.orderBy(*messages.IDENTITY).first()
+    if first is not None:
+        raise RejectedMessage(
+            f"topic={first.topic} partition={first.partition} offset={first.offset} "
+            f"reason={first.reason} payload={first.payload}")
 
-    Only the hours the batch covers are read, and of them only other batches'
-    entries, so a batch replayed after a failure gives the same rows again.
-    """
-    spark = batch.sparkSession
-    hours = [r[0] for r in batch.select(_hour("timestamp")).distinct().collect()]
-    paths = [path for h in hours if S.path_exists(spark, path := f"{log}/hour={h}")]
-    fresh = messages.distinct_messages(batch)
-    if not paths:
-        return fresh
-    seen = spark.read.schema(IDENTITY_LOG_SCHEMA).option("basePath", log).parquet(*paths)
-    return fresh.join(seen.where(F.col("batch_id") < batch_id), messages.IDENTITY, "left_anti")
 
-
-def ingest_batch(trades_root: str, rejects_root: str):
+def ingest_batch(trades_root: str, rejects_root: str, *, strict: bool = False, counts_root: str | None = None):
     """The ``foreachBatch`` body of the ingest stage.
 
-    The identity log lies in a hidden folder of ``trades_root``. A replay may log
-    a batch's identities twice, which changes nothing.
+    With ``strict`` a batch is checked whole before anything of it is published, and a
+    message that does not parse stops the job there; a restart meets the same batch again.
+    ``counts_root`` takes one row of counts for each batch that holds a new message.
     """
-    log = f"{trades_root}/_identities"
+    log = OffsetLog(f"{trades_root}/_identities")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = messages.parse_messages(_unseen(batch, log, batch_id)).persist()
+        seen = log.seen(batch.sparkSession, batch_id)
+        parsed = messages.parse_messages(log.unseen(messages.distinct_messages(batch), seen)).persist()
         try:
             accepted = parsed.where(F.col("reason").isNull()).select(*messages.TRADE_COLUMNS)
             rejected = parsed.where(F.col("reason").isNotNull()).select(
                 *messages.IDENTITY, "payload", "reason", F.col("arrival_time")
             )
-            S.write_batch_once(accepted, trades_root, batch_id)
-            S.write_batch_once(rejected, rejects_root, batch_id)
-            logged = parsed.select(*messages.IDENTITY, _hour("arrival_time").alias("hour"), F.lit(batch_id).alias("batch_id"))
-            logged.write.mode("append").partitionBy("hour", "batch_id").parquet(log)
+            if strict:
+                _stop_at_rejected(rejected)
+            # A batch that is run again skips what it had published, so the order doesn't matter.
+            outputs = [(accepted, trades_root), (rejected, rejects_root)]
+            if counts_root:
+                outputs.append((progress.message_counts(parsed), counts_root))
+            S.run_all([
+                *(partial(S.write_batch_once, df, root, batch_id) for df, root in outputs),
+                partial(log.add, parsed.select(*messages.IDENTITY), seen, batch_id),
+            ])
         finally:
             parsed.unpersist()
 
@@ -104,6 +101,8 @@ def start_ingest(
     checkpoint: str,
     *,
     topics: Iterable[str] | None = None,
+    strict: bool = False,
+    counts_root: str | None = None,
     trigger: Mapping[str, object] | None = None,
     name: str | None = None,
 ):
@@ -112,7 +111,8 @@ def start_ingest(
     ``topics`` narrows a stream carrying several topics to those the job subscribes to.
     """
     source = envelopes.where(F.col("topic").isin(list(topics))) if topics else envelopes
-    return S.start(source, ingest_batch(trades_root, rejects_root), checkpoint, trigger=trigger, name=name)
+    each = ingest_batch(trades_root, rejects_root, strict=strict, counts_root=counts_root)
+    return S.start(source, each, checkpoint, trigger=trigger, name=name)
 
 
 def trade_stream(spark: SparkSession, trades_root: str) -> DataFrame:
@@ -204,6 +204,106 @@ def start_symbol_stats(
                    trigger=trigger, name=name)
 
 
+class RunningJob:
+    """The queries of one job, in the order in which data passes through them."""
+
+    def __init__(self, queries: Iterable):
+        self.queries = list(queries)
+
+    def drain(self) -> None:
+        """Process everything that has arrived; raises what stopped a query."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def wait(self) -> None:
+        """Wait until the job ends; raises what stopped a query."""
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def run_moving_stats(
+    envelopes: DataFrame,
+    topics: Iterable[str],
+    sinks: Iterable[S.Sink],
+    folder: str,
+    *,
+    strict: bool = False,
+    bounded: bool = False,
+    size: str = "3 seconds",
+    slide: str = "1 second",
+    delay: str = "5 seconds",
+    mean_name: str = "price",
+) -> RunningJob:
+    """The main job in one call: messages of ``topics`` in, each closed window once to every sink.
+
+    ``folder`` keeps offsets, window state, accepted trades and the quarantine; starting again
+    with the same one resumes the job. With ``strict`` the first message that does not parse stops
+    it instead. A ``bounded`` run takes what has arrived, reports on it (:func:`run_reports`) and ends.
+    """
+    spark, trigger = envelopes.sparkSession, {"availableNow": True} if bounded else None
+    ingest = start_ingest(envelopes, f"{folder}/trades", f"{folder}/rejects", f"{folder}/checkpoints/ingest", topics=topics,
+                          strict=strict, counts_root=f"{folder}/counts" if bounded else None, trigger=trigger)
+    if bounded:
+        ingest.awaitTermination()
+    emitted = [lambda df, batch_id: S.write_batch_once(df.agg(F.count("*").alias("emitted")), f"{folder}/emitted", batch_id)] if bounded else []
+    stats = start_moving_stats(trade_stream(spark, f"{folder}/trades"), f"{folder}/checkpoints/stats", [*sinks, *emitted],
+                               size=size, slide=slide, delay=delay, mean_name=mean_name, trigger=trigger)
+    if bounded:
+        stats.awaitTermination()
+        progress.report_run(spark, folder, size, slide, delay)
+    return RunningJob([ingest, stats])
+
+
+def run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each bounded run of the main job on ``folder`` that took in messages."""
+    return S.read_published(spark, f"{folder}/reports", progress.REPORT).drop("batch_id")
+
+
+def raw_vs_moving(trades: DataFrame, size: str = "3 seconds", slide: str = "1 second", delay: str = "5 seconds") -> DataFrame:
+    """Each trade beside the mean price of its symbol's window that closes next after it.
+
+    Trades wait in state for their own window: both sides carry the time at which the
+    window closes, so one watermark closes the window, joins its trades and drops them from
+    state. A trade too late for its window has no row, as the window doesn't count it.
+    """
+    timed = trades.withWatermark("timestamp", delay)
+    stats = timed.groupBy(F.window("timestamp", size, slide).alias("window"), "stockName").agg(F.avg("price").alias("movingPrice"))
+    stats = stats.select(F.window_time("window").alias("closes"), F.col("window.end").alias("end"), "stockName", "movingPrice").alias("stats")
+    # A copy of the trade's time: only ``closes`` may carry the watermark into the join.
+    time = F.timestamp_micros(F.unix_micros("timestamp")).alias("timestamp")
+    own = timed.select(*messages.IDENTITY, "stockName", time, "price", F.window_time(F.window("timestamp", slide)).alias("closes")).alias("own")
+    same = (F.col("own.closes") == F.col("stats.closes")) & (F.col("own.stockName") == F.col("stats.stockName"))
+    return own.join(stats, same).select(*(f"own.{c}" for c in [*messages.IDENTITY, "stockName", "timestamp", "price"]), "end", "movingPrice")
+
+
+def start_raw_vs_moving(
+    trades: DataFrame, checkpoint: str, sinks: Iterable[S.Sink], *, delay: str = "5 seconds",
+    trigger: Mapping[str, object] | None = None, name: str | None = None,
+):
+    """Start the feed of a live price chart: every trade once, with its moving average."""
+    return S.start(raw_vs_moving(trades, delay=delay), S.fan_out(sinks), checkpoint, trigger=trigger, name=name)
+
+
+def start_processing_time_stats(
+    spark: SparkSession, trades_root: str, checkpoint: str, sinks: Iterable[S.Sink], *, size: str = "4 seconds",
+    trigger: Mapping[str, object] | None = None, name: str | None = None,
+):
+    """Statistics per symbol over windows of the time at which the ingest stage published each trade.
+
+    That time is the file's own, so a batch that is run again counts its trades in the
+    same windows. Each batch publishes the windows it changed, the last one included; the newest row
+    of a window holds (:func:`last_update_per_key`). Windows leave the state once they are a minute old.
+    """
+    S.make_dirs(spark, trades_root)
+    stream = spark.readStream.schema(TRADE_SCHEMA).parquet(trades_root).select("*", F.col("_metadata.file_modification_time").alias("processed_at"))
+    stats = windows.window_stats(stream.withWatermark("processed_at", "1 minute"), size, time="processed_at", mean_name="price")
+    return S.start(stats, S.fan_out(sinks), checkpoint, output_mode="update", trigger=trigger, name=name)
+
+
 # ---------------------------------------------------------------- screens and archive
 
 
@@ -267,27 +367,31 @@ def start_continuous_price_screen(
     return console, publish, quarantine
 
 
+def archive_sink(root: str) -> S.Sink:
+    """Append each batch once to Parquet files laid out by symbol.
+
+    Rows are gathered by symbol before they are written, so a batch leaves about one file for each
+    symbol in it; the rows of a hot symbol are spread over several tasks and files of even size.
+    """
+    return lambda df, batch_id: S.write_batch_once(df.drop("batch_id").hint("rebalance", "stockName"), root, batch_id, ["stockName"]) and None
+
+
 def start_trade_archive(
     trades: DataFrame, out_root: str, checkpoint: str, *,
     trigger: Mapping[str, object] | None = None, name: str | None = None,
 ):
-    """Append every accepted trade once to Parquet files laid out by symbol.
+    """Append every accepted trade once to the archive; a restart neither loses nor repeats one.
 
-    Spark's file sink records each batch's files in its log, so a restart
-    neither loses nor repeats a trade.
+    The ingest stage leaves many small files. This job can run on a slower trigger, such as
+    an hour or one bounded run a day, and merges all that arrived since its last run.
     """
-    writer = (
-        trades.drop("batch_id").writeStream.format("parquet")
-        .partitionBy("stockName")
-        .option("path", out_root)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    return S.start(trades, archive_sink(out_root), checkpoint, trigger=trigger, name=name)
+
+
+def quarantine(spark: SparkSession, rejects_root: str) -> DataFrame:
+    """All messages that did not parse so far, with the hour in which they arrived."""
+    rows = S.read_published(spark, rejects_root, "topic string, partition int, offset bigint, payload string, reason string, arrival_time timestamp")
+    return rows.select(F.date_trunc("hour", "arrival_time").alias("batch_start"), *messages.IDENTITY, "payload", "reason")
 
 
 # ---------------------------------------------------------------- landed CSV files
@@ -362,11 +466,10 @@ def start_word_count(
                    trigger=trigger, name=name)
 
 
-def last_update_per_key(spark: SparkSession, root: str, key: str = "value",
+def last_update_per_key(spark: SparkSession, root: str, keys: str | Iterable[str] = "value",
                         schema: str | None = "value string, count bigint") -> DataFrame:
     """From update-mode batches published under ``root``, each key's most recent row."""
-    rows = S.read_published(spark, root, schema).alias("r")
-    newest = rows.groupBy(key).agg(F.max("batch_id").alias("_b")).alias("n")
-    return rows.join(
-        newest, F.col(f"r.{key}").eqNullSafe(F.col(f"n.{key}")) & (F.col("r.batch_id") == F.col("n._b"))
-    ).select(F.col(f"r.{key}").alias(key), F.col("r.count").alias("count"))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    rows = S.read_published(spark, root, schema)
+    rest = F.struct("batch_id", *(c for c in rows.columns if c not in (*keys, "batch_id")))
+    return rows.groupBy(*keys).agg(F.max_by(rest, "batch_id").alias("_last")).select(*keys, "_last.*").drop("batch_id")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only folders that they wrote themselves in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def published_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batches published under ``root``, ascending."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id="))
+
+
 def write_batch_once(
     df: DataFrame, root: str, batch_id: int, partition_by: Iterable[str] = (), fmt: str = "parquet",
     partitions: int | None = None,
@@ -74,12 +91,35 @@ def file_sink(root: str, partition_by: Iterable[str] = (), partitions: int | Non
     return lambda df, batch_id: write_batch_once(df, root, batch_id, cols, partitions=partitions) and None
 
 
-def console_sink(rows: int = 20, truncate: bool = False) -> Sink:
-    """Print up to ``rows`` rows of each micro-batch on the driver."""
+def current_sink(root: str, partition_by: Iterable[str] = ()) -> Sink:
+    """Publish a result that every micro-batch replaces whole, as a complete-mode job does.
+
+    A new result appears under its final name at once, and readers take the newest
+    (:func:`latest_batch`). The one before stays for readers that have it open; older ones
+    that this sink wrote are deleted, so storage doesn't grow with the number of batches.
+    """
+    cols, made = tuple(partition_by), []
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        if write_batch_once(df, root, batch_id, cols):
+            made.append(f"{root}/batch_id={batch_id}")
+        while len(made) > 2:
+            remove(df.sparkSession, made.pop(0))
+
+    return publish
+
+
+def console_sink(rows: int | None = 20, truncate: bool = False) -> Sink:
+    """Print up to ``rows`` rows of each micro-batch on the driver; with None all of them, one line each."""
 
     def show(df: DataFrame, batch_id: int) -> None:
         print(f"-------- batch {batch_id} --------")
-        df.show(rows, truncate=truncate)
+        if rows is not None:
+            df.show(rows, truncate=truncate)
+            return
+        print(*df.columns, sep=" | ")
+        for row in df.coalesce(1).toLocalIterator():
+            print(*row, sep=" | ")
 
     return show
 
@@ -108,8 +148,15 @@ def mapped(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     return lambda df, batch_id: sink(transform(df), batch_id)
 
 
+def run_all(tasks: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark jobs of a batch side by side; raises the first failure once all have ended."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
+
+
 def fan_out(sinks: Iterable[Sink]) -> Callable[[DataFrame, int], None]:
-    """One ``foreachBatch`` function writing each batch to every sink from one computation."""
+    """One ``foreachBatch`` function writing each batch to every sink, side by side, from one computation."""
     sinks = list(sinks)
 
     def each(df: DataFrame, batch_id: int) -> None:
@@ -118,8 +165,7 @@ def fan_out(sinks: Iterable[Sink]) -> Callable[[DataFrame, int], None]:
             return
         df.persist()
         try:
-            for sink in sinks:
-                sink(df, batch_id)
+            run_all(partial(sink, df, batch_id) for sink in sinks)
         finally:
             df.unpersist()
 
@@ -138,10 +184,14 @@ def read_published(spark: SparkSession, root: str, schema: str | None = None) ->
 
 
 def latest_batch(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """The rows of the newest published batch under ``root`` (a complete-mode result)."""
-    all_batches = read_published(spark, root, schema)
-    newest = all_batches.agg(F.max("batch_id").alias("_newest"))
-    return all_batches.join(F.broadcast(newest), F.col("batch_id") == F.col("_newest")).drop("_newest")
+    """The rows of the newest published batch under ``root`` (a complete-mode result); no other batch is read."""
+    batches = published_batches(spark, root)
+    if not batches:
+        return read_published(spark, root, schema)
+    reader = spark.read.option("basePath", root)
+    if schema:
+        reader = reader.schema(f"{schema}, batch_id bigint")
+    return reader.parquet(f"{root}/batch_id={batches[-1]}")
 
 
 def start(
