@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tickwise.operators import csv_trades
 from tickwise.sources import streams
 from tickwise.streaming import jobs
 from tickwise.streaming import sinks as S
@@ -150,3 +151,35 @@ def test_complete_results_keep_two_folders_and_archives_few_files(spark, topic):
     archive = spark.read.parquet(f"{root}/archive")
     assert archive.count() == archive.select("offset").distinct().count() == 24
     assert len(archive.inputFiles()) == 12  # one for each symbol and batch
+
+
+# Deliberately damaged lines, made up for the test.
+CSV_FILES = [
+    ["A,BUY ,1.5d,1,1000,x", "A,BUY ,Inf,2,2000,x", "A,BUY ,2.5,3,3000,x\r", "", " ", "stockName,tradeType,price,quantity,timestamp,eventTimeReadable"],
+    ['"A",SELL, 7.0,+4,3500,"x, y"', "A,SELL,1e2,5.0,60000,x,more", "B", "A,BUY ,NaN,6,99999999999999999999,x"],
+]
+
+
+def test_csv_streams_parse_as_tables_and_resume(spark, tmp_path):
+    root = str(tmp_path)
+    os.makedirs(f"{root}/in")
+    start = lambda: jobs.RunningJob([
+        S.start(streams.csv_trade_stream(spark, f"{root}/in"), S.fan_out([S.file_sink(f"{root}/rows")]), f"{root}/c1"),
+        jobs.start_csv_moving_stats(streams.csv_trade_stream(spark, f"{root}/in"), f"{root}/c2", [S.file_sink(f"{root}/stats")]),
+        jobs.start_trade_summary(streams.csv_trade_stream(spark, f"{root}/in"), f"{root}/c3", [S.current_sink(f"{root}/summary", ["stockName"])], price_threshold=1.0, quantity_threshold=1.0),
+    ])
+    for i, lines in enumerate(CSV_FILES):
+        with open(f"{root}/staged", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+        os.rename(f"{root}/staged", f"{root}/in/{i}.csv")
+        job = start()  # every file meets a restarted job
+        job.drain()
+        job.stop()
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(sum(CSV_FILES, []))], "file_path string, line_no int, line string")
+    rows = lambda df: sorted(map(repr, df.select(*streams.CSV_TRADE_SCHEMA.names).collect()))
+    assert rows(S.read_published(spark, f"{root}/rows")) == rows(csv_trades.read_csv_trades(table))
+    # Windows up to 55 s: the first two trades have no price, but the row at 3.5 s has one.
+    stats = {(r.start.second, r["count"], r.maxPrice) for r in jobs.published(spark, f"{root}/stats", STATS).where("end >= timestamp'1970-01-01 00:00:04'").collect()}
+    assert stats == {(2, 2, 7.0), (3, 2, 7.0), (1, 2, 7.0)}
+    summary = {(r.tradeType, r.maxPrice, r.avgQuantity) for r in S.latest_batch(spark, f"{root}/summary").collect()}
+    assert summary == {("SELL", 100.0, 4.0)}

@@ -10,8 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.operators.csv_trades import read_csv_trades
+
 # The columns of a Kafka read, in Spark's order.
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -98,19 +101,15 @@ def envelope_file_stream(
     return reader.parquet(folder)
 
 
-def csv_trade_stream(spark: SparkSession, folder: str, mode: str = "PERMISSIVE") -> DataFrame:
+def csv_trade_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Pick up new headerless CSV trade files under the declared schema.
 
-    Fields that do not fit their type become null in the default permissive
-    mode; the line is kept. Files may sit in nested (e.g. dated) subfolders.
+    Lines go through the same parser as a table of landed lines, so both give the
+    same rows: blank lines are left out, a field that doesn't fit its type becomes null
+    and the line is kept. Files may sit in nested (e.g. dated) subfolders.
     """
-    return (
-        spark.readStream.schema(CSV_TRADE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("header", "false")
-        .option("mode", mode)
-        .csv(folder)
-    )
+    lines = text_line_stream(spark, folder).select(F.lit(None).alias("file_path"), F.lit(None).alias("line_no"), F.col("value").alias("line"))
+    return read_csv_trades(lines).select(*CSV_TRADE_SCHEMA.names)
 
 
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
