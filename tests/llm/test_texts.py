@@ -125,6 +125,26 @@ def test_scores_follow_the_word_counts(spark, vocabulary, texts):
         assert r.base_score == pytest.approx(want) and r.score < 0
 
 
+def test_batched_windows_equal_one_id_at_a_time(vocabulary):
+    rng = np.random.default_rng(7)
+    model = attention_model.AttentionModel(vocabulary, rng.integers(0, 9, 5000))
+    model.group(rng.random((model.n_ids, 6)))
+    model.prepare()
+    texts, w, look = [rng.integers(0, 5000, n) for n in (0, 1, 23, 24, 75)], model.w, attention_model.CONTEXT
+    want = []
+    for text in texts:
+        line = [model.end] * (look + 1) + text.tolist() + [model.end]
+        for t in range(len(text) + 1):
+            i = t % attention_model.SCORED
+            x = w["e"][line[t - i : t + look + 1]] + w["p"][: look + i + 1]
+            a = np.exp((x[-1] @ w["q"]) @ (x @ w["k"]).T / attention_model.SIZE**0.5)
+            z = (x[-1] + a / a.sum() @ (x @ w["v"])) @ w["u"] + w["b"]
+            goal = line[t + look + 1]
+            want.append((z[model.groups[goal]] - np.log(np.exp(z).sum())) / np.log(10) + model.log_share[goal])
+    found = model.scores(np.concatenate(texts), np.array([len(t) for t in texts]))
+    assert np.allclose(found, want, atol=1e-4)
+
+
 def context_gain(spark, before: str) -> float:
     """How much more likely (log10) a word is among words it was learned with than among others; training texts start with ``before``."""
     pick = random.Random(6)
