@@ -68,6 +68,27 @@ def test_every_trade_stands_beside_its_closed_window_once(spark, topic):
     assert found == [("A", 10.5, 11.0, 1.0), ("A", 11.0, 12.0, 2.0), ("A", 17.9, 18.0, 7.0), ("A", 20.0, 21.0, 5.0), ("B", 11.2, 12.0, 8.0)]
 
 
+def test_late_trades_correct_their_closed_windows(spark, topic):
+    root = topic.root
+    ingest = jobs.start_ingest(topic.stream(), f"{root}/trades", f"{root}/rejects", f"{root}/c1")
+    start = lambda: jobs.start_late_corrections(jobs.trade_stream(spark, f"{root}/trades"), f"{root}/late", f"{root}/c2")
+    job = jobs.RunningJob([ingest, start()])
+    topic.send(("A", 10.0, 2.0), ("A", 30.0, 1.0))  # watermark 25 s
+    job.drain()
+    topic.send(("A", 10.5, 4.0), ("B", 23.5, 7.0))  # B is late for two of its three windows
+    job.drain()
+    job.queries[1].stop()
+    job = jobs.RunningJob([ingest, start()])  # resumes on its checkpoint
+    topic.send(("A", 12.0, 9.0))
+    job.drain()
+    job.stop()
+    found = sorted((r.stockName, second(r.start), r.publishedPrice, r.price, r.maxPrice, r["count"], r.late) for r in jobs.late_corrections(spark, f"{root}/late").collect())
+    assert found == [
+        ("A", 8.0, 2.0, 3.0, 4.0, 2, 1), ("A", 9.0, 2.0, 3.0, 4.0, 2, 1), ("A", 10.0, 2.0, 5.0, 9.0, 3, 2),
+        ("A", 11.0, None, 9.0, 9.0, 1, 1), ("A", 12.0, None, 9.0, 9.0, 1, 1), ("B", 21.0, None, 7.0, 7.0, 1, 1), ("B", 22.0, None, 7.0, 7.0, 1, 1),
+    ]
+
+
 def test_strict_job_stops_at_the_same_batch_again(spark, topic):
     root = topic.root
     start = lambda: jobs.run_moving_stats(topic.stream(), ["t"], [S.file_sink(f"{root}/out")], f"{root}/job", strict=True)

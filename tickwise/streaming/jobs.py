@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tickwise.functions.parsing import millis_to_timestamp
 from tickwise.functions.tokens import split_tokens
 from tickwise.operators import messages, summary, windows
-from tickwise.streaming import progress
+from tickwise.streaming import corrections, progress
 from tickwise.streaming import sinks as S
 from tickwise.streaming.identities import OffsetLog
 
@@ -288,6 +288,19 @@ def start_raw_vs_moving(
     return S.start(raw_vs_moving(trades, delay=delay), S.fan_out(sinks), checkpoint, trigger=trigger, name=name)
 
 
+def start_late_corrections(
+    trades: DataFrame, folder: str, checkpoint: str, *, size: str = "3 seconds", slide: str = "1 second", delay: str = "5 seconds",
+    trigger: Mapping[str, object] | None = None, name: str | None = None,
+):
+    """Publish windows again whenever trades come too late for them; see :func:`late_corrections`."""
+    return S.start(trades, corrections.correct_batch(folder, size, slide, delay), checkpoint, trigger=trigger, name=name)
+
+
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The last correction of each window and symbol."""
+    return last_update_per_key(spark, f"{folder}/corrections", ["start", "end", "stockName"], corrections.CORRECTION)
+
+
 def start_processing_time_stats(
     spark: SparkSession, trades_root: str, checkpoint: str, sinks: Iterable[S.Sink], *, size: str = "4 seconds",
     trigger: Mapping[str, object] | None = None, name: str | None = None,
