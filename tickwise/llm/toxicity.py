@@ -136,9 +136,10 @@ class ExampleIndex:
         common = self.support * COMMON >= n
         self.row = np.where(common, np.cumsum(common) - 1, -1)
         at = common[codes[order]]
-        self.matrix = np.zeros((int(common.sum()), blocks * BLOCK), np.float32)
-        self.matrix[self.row[codes[order][at]], owner[at]] = weights[at]
-        self.greatest = self.matrix.reshape(len(self.matrix), blocks, BLOCK).max(axis=2) if n else np.zeros((len(self.matrix), 0), np.float32)
+        # By block, common term and place in the block.
+        self.matrix = np.zeros((blocks, int(common.sum()), BLOCK), np.float32)
+        self.matrix[owner[at] // BLOCK, self.row[codes[order][at]], owner[at] % BLOCK] = weights[at]
+        self.greatest = np.ascontiguousarray(self.matrix.max(axis=2).T)
         self.owner, self.weights, self.starts = owner, weights, starts
         #: Ties go to the smaller key.
         self.by_id = np.argsort(ids, kind="stable")
@@ -146,9 +147,9 @@ class ExampleIndex:
 
     def _cosines(self, owner: np.ndarray, terms: np.ndarray, weight: np.ndarray, texts: int, but: np.ndarray | None, most: int) -> np.ndarray:
         """The cosine of each text with each example; -1 where it can't be among the ``most`` highest."""
-        width, row = self.matrix.shape[1], self.row[terms]
+        width, row = len(self.matrix) * BLOCK, self.row[terms]
         common, rare = row >= 0, row < 0
-        vectors = np.zeros((texts, len(self.matrix)), np.float32)
+        vectors = np.zeros((texts, len(self.greatest)), np.float32)
         vectors[owner[common], row[common]] = weight[common]
         sizes = self.support[terms[rare]]
         at = expand(self.starts[terms[rare]], sizes)
@@ -162,7 +163,7 @@ class ExampleIndex:
         for _ in range(2):
             for block in np.flatnonzero(chosen.any(axis=0)).tolist():
                 who = np.flatnonzero(chosen[:, block])
-                out[who, block] = vectors[who] @ self.matrix[:, block * BLOCK : (block + 1) * BLOCK] + rest[who, block]
+                out[who, block] = (vectors if len(who) == texts else vectors[who]) @ self.matrix[block] + rest[who, block]
             found = out.reshape(texts, width)
             found[:, len(self.ids) :] = -1
             if but is not None:
