@@ -232,6 +232,20 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, tuple(r.families)) for r in rows) == [(1, ("mit",)), (2, ()), (3, ()), (3, ("all-rights-reserved",))]
 
 
+def test_wrapped_licence_notices(spark):
+    import textwrap
+
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    prose = ["lomi kalo mila tera sofa nime " * 3, "sari kolo pema tiru " * 4]
+    wrapped = lambda text: "\n".join([prose[0].strip(), "", *textwrap.wrap(text, 75), "", prose[1].strip()])
+    texts = [wrapped(mit), wrapped(gpl), wrapped(bsd), prose[0].strip() + "\nReleased under the MIT License.\n" + prose[1], "\n".join(prose * 5)]
+    rows = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.families for r in rows} == {0: ["mit"], 1: ["gpl"], 2: ["bsd"], 3: ["mit"], 4: []}
+    assert all(len(r.notices) == len(r.families) for r in rows)
+
+
 def test_empty_tables(spark, vocabulary, tmp_path):
     empty = spark.createDataFrame([], ROWS)
     token_files.write_token_files(empty, str(tmp_path / "none"), vocabulary, end_id=2)
