@@ -16,51 +16,61 @@ from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.shared import fold, read_table
 from tickwise.session import new_run_folder
 
-#: Names of working columns; documents have none of them.
-ROW, FOUND = "__row", "__found"
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key made of ``doc_id`` and ``text``, and the key's name."""
+    key = _free(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     labels = read_table(spark, folder, "labels")
     index = toxicity.train(docs, labels.where(F.coalesce(fold(F.col("doc_id"), 3) != 1, F.lit(False))))
-    return toxicity.score(docs, index, into=FOUND).where(F.col(f"{FOUND}.score") < toxicity.THRESHOLD).select(*docs.columns)
+    found = _free(docs, "found")
+    return toxicity.score(docs, index, into=found).where(F.col(f"{found}.score") < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents without a letter, and those that no learned language fits better than all others together."""
     network = language_id.train(docs.where(F.coalesce(fold(F.col("doc_id"), 4) != 2, F.lit(False))))
-    return language_id.identify(docs, network, into=FOUND).where(F.col(f"{FOUND}.score") >= 0.5).select(*docs.columns)
+    found = _free(docs, "found")
+    return language_id.identify(docs, network, into=found).where(F.col(f"{found}.score") >= 0.5).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: five-word shingles, similarity 0.8 or more."""
-    keyed = _keyed(docs)
-    found = near_duplicates(keyed, words=5, percent=80, doc_id=ROW)
-    rest = keyed.join(found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti")
-    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(ROW))
+    keyed, key = _keyed(docs)
+    found = near_duplicates(keyed, words=5, percent=80, doc_id=key)
+    rest = keyed.join(found.where(~F.col("kept")).select(F.col("doc_id").alias(key)).distinct(), key, "left_anti")
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(key))
     if not repeated.isEmpty():  # the same row twice: one key, so neither was left out above
-        rest = rest.join(repeated, ROW, "left_anti").unionByName(rest.join(repeated, ROW, "left_semi").dropDuplicates([ROW]))
+        rest = rest.join(repeated, key, "left_anti").unionByName(rest.join(repeated, key, "left_semi").dropDuplicates([key]))
     return rest.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold benchmark passages in a twentieth of their words or more."""
-    keyed = _keyed(docs)
-    found = phrase_index.contamination(keyed, read_table(spark, folder, "benchmark"), doc_id=ROW)
-    bad = found.where("contaminated").select(F.col("doc_id").alias(ROW)).distinct()
-    return keyed.join(bad, ROW, "left_anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    found = phrase_index.contamination(keyed, read_table(spark, folder, "benchmark"), doc_id=key)
+    bad = found.where("contaminated").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(bad, key, "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids, and a digest of the text that they decode to."""
     vocabulary = bpe.vocabulary_text()
-    done = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return done.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    decoded = _free(docs, "decoded")
+    done = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, into=decoded)
+    return done.withColumn("decoded_sha256", F.sha2(decoded, 256)).drop(decoded)
 
 
 STAGES = [
