@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ from tickwise.llm.subwords import ChunkCache, expand, worker_cache
 WORD_VOCABULARY = "word_bpe_49k.json"
 NONE = np.int64(1) << 62
 LONG_WORD = 256
+#: Below this character all tables of letters agree.
+LATIN_END = "\u0250"
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -155,9 +158,9 @@ class WordBpe:
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
 
     def _words(self, chunk: str) -> list[str]:
-        if chunk.isascii() and chunk.isprintable():
-            return self.words.findall(chunk.lower())
-        # The library has its own tables of letters, marks and white space.
+        if chunk.isprintable() and max(chunk, default="") < LATIN_END:
+            return self.words.findall((chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk)).lower())
+        # Beyond that, the library has its own tables of letters, marks and white space.
         return [word for word, _ in self.split.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
 
     def chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
