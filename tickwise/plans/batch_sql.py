@@ -253,7 +253,7 @@ FROM qw JOIN firsts f ON f.token = qw.word JOIN need USING (query_id)
 GROUP BY qw.query_id, f.line_id, need.n HAVING count(*) = need.n"""
 
 
-def _replay_ctes(topic_filter: str, size_us: int, slide_us: int, delay_us: int) -> str:
+def replay_ctes(topic_filter: str, size_us: int, slide_us: int, delay_us: int) -> str:
     """Arrival batches by broker hour, per-batch watermarks and counted trade-window pairs."""
     k = size_us // slide_us
     return f"""
@@ -303,18 +303,18 @@ emitted_windows AS (
 
 
 
-def _replay_stats(topic_filter: str, size_us: int, slide_us: int, mean: str) -> str:
-    return f"""WITH {PARSED_MESSAGES_CTE}, {_replay_ctes(topic_filter, size_us, slide_us, 5_000_000)}
+def replay_stats(topic_filter: str, size_us: int, slide_us: int, mean: str) -> str:
+    return f"""WITH {PARSED_MESSAGES_CTE}, {replay_ctes(topic_filter, size_us, slide_us, 5_000_000)}
 SELECT make_timestamp(s) AS "start", make_timestamp(s + {size_us}) AS "end", stockName,
        mean AS {mean}, minPrice, maxPrice, "count"
 FROM emitted_windows"""
 
 
-MOVING_STATS_STREAM_SQL = _replay_stats("topic = 'md.trades'", 3_000_000, 1_000_000, "price")
-LATE_TOPIC_STREAM_SQL = _replay_stats("topic = 'md.trades.late'", 3_000_000, 1_000_000, "price")
-SLIDING_APPEND_STREAM_SQL = _replay_stats("true", 10_000_000, 5_000_000, "avgPrice")
+MOVING_STATS_STREAM_SQL = replay_stats("topic = 'md.trades'", 3_000_000, 1_000_000, "price")
+LATE_TOPIC_STREAM_SQL = replay_stats("topic = 'md.trades.late'", 3_000_000, 1_000_000, "price")
+SLIDING_APPEND_STREAM_SQL = replay_stats("true", 10_000_000, 5_000_000, "avgPrice")
 
-LATE_ARRIVALS_SQL = f"""WITH {PARSED_MESSAGES_CTE}, {_replay_ctes("topic = 'md.trades'", 3_000_000, 1_000_000, 5_000_000)},
+LATE_ARRIVALS_SQL = f"""WITH {PARSED_MESSAGES_CTE}, {replay_ctes("topic = 'md.trades'", 3_000_000, 1_000_000, 5_000_000)},
 lost AS (
   SELECT topic, "partition", "offset", count(*) FILTER (WHERE wm_before_us IS NOT NULL AND s + 3000000 <= wm_before_us) AS n
   FROM pairs GROUP BY topic, "partition", "offset"
@@ -323,7 +323,7 @@ SELECT t.topic, t."partition", t."offset", t.stockName, t."timestamp",
        make_timestamp(t.wm_before_us) AS watermark_before, l.n::INTEGER AS lost_windows
 FROM ttrades t JOIN lost l USING (topic, "partition", "offset") WHERE l.n >= 1"""
 
-STREAM_BATCH_PROGRESS_SQL = f"""WITH {PARSED_MESSAGES_CTE}, {_replay_ctes("topic = 'md.trades'", 3_000_000, 1_000_000, 5_000_000)},
+STREAM_BATCH_PROGRESS_SQL = f"""WITH {PARSED_MESSAGES_CTE}, {replay_ctes("topic = 'md.trades'", 3_000_000, 1_000_000, 5_000_000)},
 dropped AS (
   SELECT batch_start, count(*) AS n FROM pairs
   WHERE wm_before_us IS NOT NULL AND s + 3000000 <= wm_before_us GROUP BY batch_start

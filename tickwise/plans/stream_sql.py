@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from tickwise.plans.batch_sql import PARSED_MESSAGES_CTE, STREAM_BATCH_PROGRESS_SQL, _replay_ctes, _replay_stats
+from tickwise.plans.batch_sql import PARSED_MESSAGES_CTE, STREAM_BATCH_PROGRESS_SQL, replay_ctes, replay_stats
 
 _MAIN = "topic = 'md.trades'"
-_MAIN_CTES = f"{PARSED_MESSAGES_CTE}, {_replay_ctes(_MAIN, 3_000_000, 1_000_000, 5_000_000)}"
+_MAIN_CTES = f"{PARSED_MESSAGES_CTE}, {replay_ctes(_MAIN, 3_000_000, 1_000_000, 5_000_000)}"
 
 # Each trade with its window that ends at the next whole second.
 RAW_VS_MOVING_STREAM_SQL = f"""WITH {_MAIN_CTES}
@@ -26,7 +26,7 @@ LATE_TOPIC_PROGRESS_SQL = STREAM_BATCH_PROGRESS_SQL.replace(_MAIN, "topic = 'md.
 _BEFORE_REJECTED = f"""{_MAIN} AND date_trunc('minute', "timestamp") < (
   SELECT coalesce(min(date_trunc('minute', m."timestamp")), TIMESTAMPTZ 'infinity')
   FROM trade_messages m JOIN parsed USING (topic, "partition", "offset") WHERE m.{_MAIN} AND reason IS NOT NULL)"""
-STRICT_STREAM_SQL = _replay_stats(_BEFORE_REJECTED, 3_000_000, 1_000_000, "price").replace("date_trunc('hour', \"timestamp\")", "date_trunc('minute', \"timestamp\")")
+STRICT_STREAM_SQL = replay_stats(_BEFORE_REJECTED, 3_000_000, 1_000_000, "price").replace("date_trunc('hour', \"timestamp\")", "date_trunc('minute', \"timestamp\")")
 
 REJECTS_QUARANTINE_STREAM_SQL = f"""WITH {PARSED_MESSAGES_CTE},
 arrived AS (SELECT DISTINCT topic, "partition", "offset", date_trunc('hour', "timestamp") AS batch_start FROM trade_messages)
