@@ -201,11 +201,15 @@ def test_nearest_examples_equal_all_cosines():
     weight_of = rng.uniform(1, 4, terms).astype(np.float32)
     rows = [make(i * 4 // n) for i in range(n)]
     rows[700] = rows[20]  # a tie
+    # Terms are numbered from the most frequent one.
+    number = np.argsort(np.argsort(-np.bincount(np.concatenate(rows), minlength=terms), kind="stable"))
+    rows, make_kind = [np.sort(number[r]) for r in rows], make
+    make = lambda kind: np.sort(number[make_kind(kind)])
     sizes = np.array([len(r) for r in rows])
     owner, codes = np.repeat(np.arange(n), sizes), np.concatenate(rows)
     weights = toxicity.unit(owner, codes, np.ones(len(codes)), n, weight_of)
     ids = rng.permutation(n)
-    index = toxicity.ExampleIndex(pa.array([str(i) for i in range(terms)]), weight_of, ids, np.zeros(n), sizes, codes, weights)
+    index = toxicity.ExampleIndex(pa.array([str(i) for i in range(terms)]), weight_of, ids, np.zeros(n), *toxicity.postings(sizes, codes, weights, terms))
     asked = [rows[20], *(make(i % 4) for i in range(texts - 1))]
     own, terms_of = np.repeat(np.arange(texts), [len(a) for a in asked]), np.concatenate(asked)
     dense = lambda at, code, w, rows: np.bincount(at * terms + code, w, rows * terms).reshape(rows, terms)

@@ -30,7 +30,7 @@ from pyspark.sql.functions import arrow_udf
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-from tickwise.llm.shared import slices, small_batches
+from tickwise.llm.shared import slices, small_batches, worker_state
 from tickwise.llm.subwords import ChunkCache, expand, worker_cache
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -226,13 +226,12 @@ class WordBpe:
         return ids[np.argsort(owner, kind="stable")], counts
 
 
-_MODELS: dict[tuple[int, bool], WordBpe] = {}
-
-
 def _model(text: str, library: bool = False) -> WordBpe:
-    if (hash(text), library) not in _MODELS:
-        _MODELS[hash(text), library] = WordBpe(text, library)
-    return _MODELS[hash(text), library]
+    """This worker's tables of a vocabulary."""
+    held = worker_state("subwords")
+    if (hash(text), library) not in held:
+        held[hash(text), library] = WordBpe(text, library)
+    return held[hash(text), library]
 
 
 def word_cache(text: str, library: bool = False) -> ChunkCache:

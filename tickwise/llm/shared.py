@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tickwise.session import new_run_folder
 from tickwise.sources.tables import read_table
 
-__all__ = ["fold", "read_table", "slices", "small_batches", "written"]
+__all__ = ["fold", "read_table", "slices", "small_batches", "worker_state", "written"]
+
+_STATES: dict[str, dict] = {}
 
 BATCH_BYTES = 4_000_000
 
@@ -45,6 +47,17 @@ def small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def worker_state(owner: str) -> dict:
+    """What a Python worker keeps between tasks for one operator, such as caches and indexes.
+
+    Workers outlive a job. What other operators kept goes first, so that the stages of a
+    pipeline don't add up in memory.
+    """
+    for name in [n for n in _STATES if n != owner]:
+        _STATES.pop(name).clear()
+    return _STATES.setdefault(owner, {})
+
+
 def slices(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of a string, binary or list column, each of about ``most`` bytes (list values: a
     quarter as many); one longer value is a slice alone. Keeps what a task holds at once bounded."""

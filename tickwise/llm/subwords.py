@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tickwise.llm.shared import worker_state
+
 #: Encodes distinct chunks: returns all ids in one array and the number of ids of each chunk.
 ChunkEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-_CACHES: dict[str, "ChunkCache"] = {}
-
 
 def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Positions ``starts[i] .. starts[i] + counts[i] - 1`` for every i, one after another."""
@@ -100,6 +100,7 @@ class ChunkCache:
 
 def worker_cache(name: str, make: Callable[[], ChunkEncoder], limit: int) -> ChunkCache:
     """This worker's cache under ``name``, made at its first use."""
-    if name not in _CACHES:
-        _CACHES[name] = ChunkCache(make(), limit)
-    return _CACHES[name]
+    held = worker_state("subwords")
+    if name not in held:
+        held[name] = ChunkCache(make(), limit)
+    return held[name]

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tickwise.llm.shared import slices, small_batches, written
+from tickwise.llm.shared import slices, small_batches, worker_state, written
 from tickwise.llm.subwords import expand, words_of
 
 EXAMPLES = 3000
@@ -121,26 +121,30 @@ def unit(owner: np.ndarray, codes: np.ndarray, counts: np.ndarray, texts: int, w
     return (weight / np.sqrt(np.bincount(owner, weight**2, texts))[owner]).astype(np.float32)
 
 
+def postings(sizes: np.ndarray, codes: np.ndarray, weights: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(support, owner, weights) as ``ExampleIndex`` takes them, from the codes and weights of all examples in order."""
+    order = np.argsort(codes, kind="stable")
+    return np.bincount(codes, minlength=terms), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order], weights[order]
+
+
 class ExampleIndex:
     """The examples' vectors as a worker searches them."""
 
-    def __init__(self, terms: pa.Array, weight_of: np.ndarray, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, codes: np.ndarray, weights: np.ndarray):
-        """``codes`` and ``weights`` of all examples in order, ``sizes`` of them for each."""
+    def __init__(self, terms: pa.Array, weight_of: np.ndarray, ids: np.ndarray, labels: np.ndarray, support: np.ndarray, owner: np.ndarray, weights: np.ndarray):
+        """``owner`` and ``weights``: the examples that hold each term and its weights there, term by term, ``support`` of
+        them for each; the terms of most examples come first."""
         self.terms, self.weight_of, self.ids, self.labels = terms, weight_of, ids, labels
+        self.support, self.owner, self.weights = support, owner, weights
         n, blocks = len(ids), -(-len(ids) // BLOCK)
-        order = np.argsort(codes, kind="stable")
-        owner = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
-        weights = weights[order]
-        self.support = np.bincount(codes, minlength=len(terms))
-        starts = np.cumsum(self.support) - self.support
-        common = self.support * COMMON >= n
-        self.row = np.where(common, np.cumsum(common) - 1, -1)
-        at = common[codes[order]]
+        self.starts = np.cumsum(support) - support
+        common = int((support * COMMON >= n).sum())
+        self.row = np.where(np.arange(len(support)) < common, np.arange(len(support)), -1)
         # By block, common term and place in the block.
-        self.matrix = np.zeros((blocks, int(common.sum()), BLOCK), np.float32)
-        self.matrix[owner[at] // BLOCK, self.row[codes[order][at]], owner[at] % BLOCK] = weights[at]
+        self.matrix = np.zeros((blocks, common, BLOCK), np.float32)
+        for term in range(common):
+            at = slice(self.starts[term], self.starts[term] + support[term])
+            self.matrix[owner[at] // BLOCK, term, owner[at] % BLOCK] = weights[at]
         self.greatest = np.ascontiguousarray(self.matrix.max(axis=2).T)
-        self.owner, self.weights, self.starts = owner, weights, starts
         #: Ties go to the smaller key.
         self.by_id = np.argsort(ids, kind="stable")
         self.place = np.argsort(self.by_id)
@@ -197,9 +201,6 @@ class ExampleIndex:
         return np.where(total > 0, (self.labels[found] * weight).sum(axis=1) / np.where(total > 0, total, 1), np.nan)
 
 
-_WORKER: dict[int, ExampleIndex] = {}
-
-
 class Classifier:
     """The index as it is sent to workers, and what a share of toxic votes means."""
 
@@ -208,11 +209,11 @@ class Classifier:
 
     def index(self) -> ExampleIndex:
         """This worker's index, made once."""
-        held = self.sent.value
-        if id(held) not in _WORKER:
-            _WORKER.clear()
-            _WORKER[id(held)] = ExampleIndex(*held)
-        return _WORKER[id(held)]
+        held, kept = self.sent.value, worker_state("toxicity")
+        if id(held) not in kept:
+            kept.clear()
+            kept[id(held)] = ExampleIndex(*held)
+        return kept[id(held)]
 
     def scores(self, votes: np.ndarray) -> np.ndarray:
         if self.rates is None:
@@ -256,9 +257,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     terms = terms.orderBy(F.desc("support"), "term").toArrow()  # the terms of at most 2 * most texts
     vectors = weighed(examples, terms)
     table = vectors.orderBy("kind", "doc_id", "label").toArrow()
-    columns = [table[c].to_numpy() for c in ("doc_id", "label")] + [pc.list_value_length(table["codes"]).to_numpy()]
-    columns += [pc.list_flatten(table[c]).to_numpy() for c in ("codes", "weights")]
-    model = Classifier(spark.sparkContext.broadcast((terms["term"].combine_chunks(), idf(terms), *columns)), share)
+    sizes, codes, weights = pc.list_value_length(table["codes"]).to_numpy(), *(pc.list_flatten(table[c]).to_numpy() for c in ("codes", "weights"))
+    ids, known = table["doc_id"].to_numpy(), table["label"].to_numpy()
+    del table
+    model = Classifier(spark.sparkContext.broadcast((terms["term"].combine_chunks(), idf(terms), ids, known, *postings(sizes, codes, weights, len(terms)))), share)
     if base and base < 1:
         model.rates = _calibrate(examples, model, base)
     return model
