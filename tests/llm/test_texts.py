@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -261,3 +263,14 @@ def test_empty_tables(spark, vocabulary, tmp_path):
     assert toxicity.score(empty, toxicity.train(empty, empty.select("doc_id", "toxic"))).count() == 0
     assert license_scan.scan(empty).count() == 0
     assert zlib.crc32(b"7") % 5 == spark.range(7, 8).select(F.crc32(F.col("id").cast("string").cast("binary")) % 5).first()[0]
+
+
+def test_index_blocks_are_held_one_at_a_time(spark):
+    """A task that indexes many megabytes writes and reads single blocks, however well they shrink on disk."""
+    text = " ".join(f"word{i % 5000}" for i in range(250_000))
+    docs = spark.range(0, 12, 1, 1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    index = phrase_index.build_index(docs)
+    files = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in index.inputFiles()]
+    groups = [f.row_group(i) for f in files for i in range(f.num_row_groups)]
+    assert len(groups) > 4
+    assert all(g.num_rows == 1 for g in groups)

@@ -60,7 +60,7 @@ def build_index(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
                 done += len(texts)
 
     blocks = small_batches(df).select(F.col(doc_id).cast("long"), text).mapInArrow(run, INDEX)
-    return written(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "phrase-index")
+    return written(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "phrase-index", together=1)
 
 
 class Block:
@@ -174,9 +174,11 @@ def contamination(df: DataFrame, items: DataFrame, *, window: int = WINDOW, perc
     before = Window.partitionBy("block", "doc").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("begin", F.coalesce(F.max("end").over(before), F.lit(0))))
     hits = spans.withColumn("fresh", fresh).groupBy("block", "doc").agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
-    docs = index.select("block", "ends", F.posexplode("doc_ids").alias("doc", "doc_id"))
-    n_words = F.col("ends")[F.col("doc")] - F.when(F.col("doc") > 0, F.col("ends")[F.greatest(F.col("doc") - 1, F.lit(0))]).otherwise(0)
-    rows = docs.select("block", F.col("doc").cast("long"), "doc_id", n_words.cast("long").alias("n_words")).join(hits, ["block", "doc"], "left")
+    begins = F.slice(F.concat(F.array(F.lit(0)), "ends"), F.lit(1), F.size("ends"))
+    # Sizes are worked out by block: a row for each document must not carry the block's arrays.
+    sizes = F.zip_with("ends", begins, lambda end, begin: (end - begin).cast("long"))
+    docs = index.select("block", F.posexplode(F.zip_with("doc_ids", sizes, lambda key, n: F.struct(key.alias("doc_id"), n.alias("n_words")))).alias("doc", "found"))
+    rows = docs.select("block", F.col("doc").cast("long"), "found.doc_id", "found.n_words").join(hits, ["block", "doc"], "left")
     n_hit = F.coalesce("n_hit", F.lit(0))
     return rows.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated")

@@ -18,17 +18,22 @@ __all__ = ["fold", "read_table", "slices", "small_batches", "worker_state", "wri
 _STATES: dict[str, dict] = {}
 
 BATCH_BYTES = 4_000_000
+#: A task holds back one row group when it writes. By default Parquet looks at its size only after 100 rows.
+ROW_GROUP = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
-def written(df: DataFrame, label: str, *, compression: str = "zstd") -> DataFrame:
+def written(df: DataFrame, label: str, *, compression: str = "zstd", together: int | None = None) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Cuts the lineage, so an executor lost later costs a file read, not a
-    recomputation, and non-deterministic columns keep their values.
+    recomputation, and non-deterministic columns keep their values. Row groups are
+    small, so large rows don't pile up in a task. Rows of many megabytes may shrink on disk
+    to little: for them, ``together`` is how many are read at once.
     """
     spark = df.sparkSession
     path = f"{new_run_folder(spark, label)}/table"
-    df.write.option("compression", compression).parquet(path)
+    most = {"parquet.block.row.count.limit": together} if together else {}
+    df.write.options(compression=compression, **ROW_GROUP, **most).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
