@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import bpe, language_id, phrase_index, toxicity
 from tickwise.llm.near_duplicates import near_duplicates
-from tickwise.llm.shared import fold, read_table
+from tickwise.llm.shared import fold, read_table, written
 from tickwise.session import new_run_folder
 
 
@@ -66,10 +66,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids, and a digest of the text that they decode to."""
+    """Add the token ids, and a digest of the text that they decode to.
+
+    The ids are written before they are decoded: one task would otherwise keep two workers with the vocabulary's tables.
+    """
     vocabulary = bpe.vocabulary_text()
     decoded = _free(docs, "decoded")
-    done = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, into=decoded)
+    encoded = written(bpe.encode(docs, vocabulary), "encoded-texts")
+    done = bpe.decode(encoded, vocabulary, into=decoded)
     return done.withColumn("decoded_sha256", F.sha2(decoded, 256)).drop(decoded)
 
 

@@ -70,6 +70,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     picked = F.broadcast(picks[0].unionByName(picks[1]))  # 2 * most rows of two numbers
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_state("toxicity")  # frees what other operators kept
         for batch in batches:
             for row in range(batch.num_rows):
                 coded, _ = words_of(batch.column("text").slice(row, 1), NON_WORD)
@@ -94,6 +95,7 @@ def weighed(examples: DataFrame, terms: pa.Table) -> DataFrame:
     sent = examples.sparkSession.sparkContext.broadcast((terms["term"].combine_chunks(), idf(terms)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_state("toxicity")
         names, weight_of = sent.value
         for batch in batches:
             codes, sizes = pc.index_in(batch.column("terms").flatten(), value_set=names).to_numpy(), batch.column("terms").value_lengths().to_numpy()
