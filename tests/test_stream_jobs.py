@@ -204,3 +204,11 @@ def test_csv_streams_parse_as_tables_and_resume(spark, tmp_path):
     assert stats == {(2, 2, 7.0), (3, 2, 7.0), (1, 2, 7.0)}
     summary = {(r.tradeType, r.maxPrice, r.avgQuantity) for r in S.latest_batch(spark, f"{root}/summary").collect()}
     assert summary == {("SELL", 100.0, 4.0)}
+
+
+def test_console_rows_are_printed_in_tasks(spark, capsys):
+    """All rows of a batch can be more than the driver takes: it prints only their number."""
+    S.console_sink(None)(spark.createDataFrame([("AAA", 1.5), (None, 2.0)], "stockName string, price double"), 3)
+    printed = capsys.readouterr().out
+    assert "batch 3: 2 rows of stockName | price" in printed
+    assert "AAA" not in printed
