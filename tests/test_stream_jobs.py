@@ -212,3 +212,28 @@ def test_console_rows_are_printed_in_tasks(spark, capsys):
     printed = capsys.readouterr().out
     assert "batch 3: 2 rows of stockName | price" in printed
     assert "AAA" not in printed
+
+
+def test_a_batch_is_worked_out_once_before_its_sinks_start(spark):
+    worked = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(x):
+        worked.add(1)
+        return x
+
+    seen = []
+    sink = lambda df, batch_id: seen.append((batch_id, worked.value))
+    S.fan_out([sink, sink])(spark.range(10, numPartitions=4).select(counted("id").alias("id")), 0)
+    assert seen == [(0, 10), (0, 10)]
+    S.fan_out([sink, sink])(spark.range(0), 1)
+    assert len(seen) == 2
+    S.fan_out([sink, sink], whole=True)(spark.range(0), 2)  # an empty whole result replaces the one before
+    assert [batch_id for batch_id, _ in seen[2:]] == [2, 2]
+
+
+def test_a_partitioned_result_has_one_file_for_each_folder(spark, tmp_path):
+    rows = spark.range(40, numPartitions=8).select((F.col("id") % 2).cast("string").alias("stockName"), "id")
+    S.current_sink(str(tmp_path), ["stockName"])(rows, 0)
+    assert S.latest_batch(spark, str(tmp_path)).count() == 40
+    assert len(S.latest_batch(spark, str(tmp_path)).inputFiles()) == 2
