@@ -72,3 +72,14 @@ def test_term_lookup_broadcasts_the_checked_query_side(spark):
     plan = _plan(text.term_positions(lines, queries))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_price_shifts_share_the_shuffled_groups(spark):
+    trades = _trades(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(windows.shifted_window_stats(trades, [2.0, -2.0], "3 seconds", "1 second"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "shift" not in exchanges[0]
