@@ -8,7 +8,8 @@ import random
 import pytest
 
 from compare import assert_same_rows, duckdb_frame
-from tickwise.operators.carry import value_before
+from tickwise.operators import signals
+from tickwise.operators.carry import by_size, value_before
 from tickwise.plans import batch
 from tickwise.plans import signal_sql as sql
 
@@ -37,3 +38,20 @@ def test_values_are_carried_over_buckets_and_stretches(spark, largest):
     for k, _, i, _ in rows:
         earlier = [v for key, _, j, v in rows[:i] if key == k and v is not None]
         assert found[i] == ((max(earlier) if largest else earlier[-1]) if earlier else None)
+
+
+def test_only_busy_keys_are_cut_into_buckets(spark):
+    rows = spark.createDataFrame([("busy", i) for i in range(6)] + [("quiet", 1), ("other", 2)], "k string, i int")
+    found = by_size(rows, "k", lambda part, is_busy: part.groupBy("k").count().selectExpr("k", "count", f"{is_busy} AS is_busy"), busy=5)
+    assert {tuple(r) for r in found.collect()} == {("busy", 6, True), ("quiet", 1, False), ("other", 1, False)}
+
+
+@pytest.mark.parametrize("job,key", [(signals.trend_changes, ["topic", "partition", "offset"])])
+def test_busy_symbols_give_the_same_signals(spark, job, key):
+    # Trades made up for this test: a busy symbol and two quiet ones, several trades at the same time.
+    trades = spark.range(0, 600, 1, 1).selectExpr(
+        "'t' AS topic", "0 AS partition", "id AS offset", "IF(id % 3 = 0, IF(id % 2 = 0, 'B', 'C'), 'A') AS stockName",
+        "100D + id * id % 97 AS price", "timestamp_seconds(1772400000 + id * 7919 % 3000 * 40) AS timestamp")
+    plain, mixed = (job(trades, busy=n).toPandas() for n in (1000, 300))
+    assert len(plain) > 5
+    assert_same_rows(mixed, plain, key)

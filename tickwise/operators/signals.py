@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.carry import time_bucket, value_before
+from tickwise.operators.carry import BUSY, by_size, time_bucket, value_before
 from tickwise.operators.windows import mean_of, recent_values
 
 ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -20,20 +20,25 @@ def finite_prices(trades: DataFrame) -> DataFrame:
     return trades.where(~F.isnan("price") & (F.abs("price") < float("inf")))
 
 
-def trend_changes(trades: DataFrame, short: int = 3, long: int = 20) -> DataFrame:
+def trend_changes(trades: DataFrame, short: int = 3, long: int = 20, busy: int = BUSY) -> DataFrame:
     """Trades at which the trend of their symbol turns: the short moving average crosses the long one.
 
     The trend is up while the short average is above the long one and down while it is
     below, compared to six decimals; where they are equal it stays as it was. The
     first trend of a symbol is no turn. Prices that are no finite numbers are left out.
+    Symbols with more than ``busy`` trades are worked out in time buckets.
     """
-    rows = recent_values(finite_prices(trades), long).where(F.size("recent") == long)
-    averages = rows.withColumn("shortAvg", mean_of(F.slice("recent", -short, short))).withColumn("longAvg", mean_of(F.col("recent")))
-    sign = F.signum(F.round(F.col("shortAvg") - F.col("longAvg"), 6))
-    trends = averages.drop("recent").withColumn("_trend", F.when(sign != 0, sign))
-    turned = value_before(trends, ["stockName"], "bucket", ORDER, "_trend", "_was").where(F.col("_trend") != F.col("_was"))
-    direction = F.when(F.col("_trend") > 0, "up").otherwise("down").alias("direction")
-    return turned.select("topic", "partition", "offset", "stockName", "timestamp", "price", "shortAvg", "longAvg", direction)
+
+    def turns(part: DataFrame, is_busy: bool) -> DataFrame:
+        rows = recent_values(part, long, bucket_seconds=60 if is_busy else None).where(F.size("recent") == long)
+        averages = rows.withColumn("shortAvg", mean_of(F.slice("recent", -short, short))).withColumn("longAvg", mean_of(F.col("recent")))
+        sign = F.signum(F.round(F.col("shortAvg") - F.col("longAvg"), 6))
+        trends = averages.drop("recent").withColumn("_trend", F.when(sign != 0, sign))
+        turned = value_before(trends, ["stockName"], "bucket" if is_busy else None, ORDER, "_trend", "_was").where(F.col("_trend") != F.col("_was"))
+        direction = F.when(F.col("_trend") > 0, "up").otherwise("down").alias("direction")
+        return turned.select("topic", "partition", "offset", "stockName", "timestamp", "price", "shortAvg", "longAvg", direction)
+
+    return by_size(finite_prices(trades), "stockName", turns, busy)
 
 
 def crossover_backtest(trades: DataFrame, short: int = 3, long: int = 20) -> DataFrame:
