@@ -44,6 +44,14 @@ def test_parse_splits_each_payload_once(spark):
     assert "EvalPython" not in plan
 
 
+def test_parse_rewrites_no_text_by_pattern(spark):
+    values = [b"A,BUY, 1.5\t,3,1772410609844,x,,", b"A,,\x00NaN,3,1772410609844,x", b",,,"]
+    sent = spark.createDataFrame([("t", 0, i, None, v) for i, v in enumerate(values)], "topic string, partition int, offset long, timestamp timestamp, value binary")
+    parsed = messages.parse_messages(sent)
+    assert "regexp_replace" not in parsed._jdf.queryExecution().toString()
+    assert [(str(r.price), r.reason) for r in parsed.orderBy("offset").collect()] == [("1.5", None), ("nan", None), ("None", "too_few_fields")]
+
+
 def test_dedup_and_window_aggregate_use_one_exchange_each(spark):
     from pyspark.sql import functions as F
 
