@@ -46,7 +46,7 @@ def test_only_busy_keys_are_cut_into_buckets(spark):
     assert {tuple(r) for r in found.collect()} == {("busy", 6, True), ("quiet", 1, False), ("other", 1, False)}
 
 
-@pytest.mark.parametrize("job,key", [(signals.trend_changes, ["topic", "partition", "offset"])])
+@pytest.mark.parametrize("job,key", [(signals.trend_changes, ["topic", "partition", "offset"]), (signals.symbol_volatility, ["stockName", "day"])])
 def test_busy_symbols_give_the_same_signals(spark, job, key):
     # Trades made up for this test: a busy symbol and two quiet ones, several trades at the same time.
     trades = spark.range(0, 600, 1, 1).selectExpr(

@@ -64,15 +64,20 @@ def crossover_backtest(trades: DataFrame, short: int = 3, long: int = 20) -> Dat
     )
 
 
-def symbol_volatility(trades: DataFrame) -> DataFrame:
+def symbol_volatility(trades: DataFrame, busy: int = BUSY) -> DataFrame:
     """Sample standard deviation of the logarithmic returns from trade to trade, per symbol and UTC day.
 
     Prices that aren't finite and above zero are passed over. A day with fewer than two returns has no volatility.
+    Symbols with more than ``busy`` trades are worked out in time buckets.
     """
-    priced = finite_prices(trades).where("price > 0").withColumn("day", F.to_date("timestamp")).withColumn("bucket", time_bucket("timestamp", 60))
-    rows = value_before(priced, ["stockName", "day"], "bucket", ORDER, "price", "previous")
-    change = F.log(F.col("price") / F.col("previous"))
-    return rows.groupBy("stockName", "day").agg(F.count("previous").alias("returns"), F.round(F.stddev_samp(change), 12).alias("volatility"))
+
+    def returns(part: DataFrame, is_busy: bool) -> DataFrame:
+        days = part.withColumn("day", F.to_date("timestamp")).withColumn("bucket", time_bucket("timestamp", 60))
+        rows = value_before(days, ["stockName", "day"], "bucket" if is_busy else None, ORDER, "price", "previous")
+        change = F.log(F.col("price") / F.col("previous"))
+        return rows.groupBy("stockName", "day").agg(F.count("previous").alias("returns"), F.round(F.stddev_samp(change), 12).alias("volatility"))
+
+    return by_size(finite_prices(trades).where("price > 0"), "stockName", returns, busy)
 
 
 def daily_market_report(trades: DataFrame) -> DataFrame:
