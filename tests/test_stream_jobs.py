@@ -108,6 +108,22 @@ def test_strict_job_stops_at_the_same_batch_again(spark, topic):
     job.stop()
 
 
+def test_windows_take_one_batch_at_a_time_in_step(spark, topic):
+    """All has arrived before the job starts, yet the trade at 20 s is late, as the batch before it closed its windows."""
+    root = topic.root
+    topic.send(("A", 10.0, 1.0), ("A", 60.0, 1.0))
+    topic.send(("A", 20.0, 1.0), ("A", 100.0, 1.0))
+    topic.send(("A", 70.0, 1.0), ("A", 200.0, 1.0))
+    one_by_one = streams.envelope_file_stream(spark, f"{root}/incoming", max_files_per_trigger=1)
+    job = jobs.run_moving_stats(one_by_one, ["t"], [S.file_sink(f"{root}/out")], f"{root}/job", in_step=True)
+    try:
+        job.drain()
+    finally:
+        job.stop()
+    found = sorted(second(r.start) for r in jobs.published(spark, f"{root}/out", STATS).collect())
+    assert found == [8.0, 9.0, 10.0, 58.0, 59.0, 60.0, 98.0, 99.0, 100.0]
+
+
 def test_bounded_runs_report_what_they_lost_and_published(spark, topic):
     root = topic.root
     run = lambda: jobs.run_moving_stats(topic.stream(), ["t"], [S.file_sink(f"{root}/out")], f"{root}/job", bounded=True)
