@@ -124,6 +124,22 @@ def test_windows_take_one_batch_at_a_time_in_step(spark, topic):
     assert found == [8.0, 9.0, 10.0, 58.0, 59.0, 60.0, 98.0, 99.0, 100.0]
 
 
+def test_complete_windows_keep_their_state_on_disk(spark, topic):
+    root, before = topic.root, spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    ingest = jobs.start_ingest(topic.stream(), f"{root}/trades", f"{root}/rejects", f"{root}/c1")
+    stats = jobs.start_window_stats_complete(jobs.trade_stream(spark, f"{root}/trades"), f"{root}/c2", [S.current_sink(f"{root}/out")])
+    job = jobs.RunningJob([ingest, stats])
+    try:
+        for price in (1.0, 3.0):
+            topic.send(("A", 12.0, price))
+            job.drain()
+        assert any("rocksdb" in name.lower() for name in stats.lastProgress["stateOperators"][0]["customMetrics"])
+    finally:
+        job.stop()
+    assert sorted((second(r.start), r.avgPrice) for r in S.latest_batch(spark, f"{root}/out").collect()) == [(5.0, 2.0), (10.0, 2.0)]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_bounded_runs_report_what_they_lost_and_published(spark, topic):
     root = topic.root
     run = lambda: jobs.run_moving_stats(topic.stream(), ["t"], [S.file_sink(f"{root}/out")], f"{root}/job", bounded=True)
