@@ -8,6 +8,7 @@ import zlib
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,16 @@ def test_batched_windows_equal_one_id_at_a_time(vocabulary):
     assert np.allclose(found, want, atol=1e-4)
 
 
+def test_every_training_id_is_learned_once(vocabulary, monkeypatch):
+    model, goals = attention_model.AttentionModel(vocabulary, np.ones(5000)), []
+    monkeypatch.setattr(model, "fit", lambda windows, rate, times: goals.extend(windows[:, 1:].ravel().tolist()))
+    lines = [np.arange(1, 2000, dtype=np.int32), np.arange(2000, 2003, dtype=np.int32)]
+    batch = pa.record_batch([pa.array(lines)], ["line"])
+    for turn, rate in enumerate(attention_model.RATES):
+        assert not list(attention_model._trained(model, turn, rate, 1)([batch]))
+    assert sorted(g for g in goals if g != model.end) == [*range(2, 2000), 2001, 2002]  # the first of a line is an end
+
+
 def context_gain(spark, before: str) -> float:
     """How much more likely (log10) a word is among words it was learned with than among others; training texts start with ``before``."""
     pick = random.Random(6)
